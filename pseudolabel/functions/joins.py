@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a lookup side may have to be shipped to every task.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def bounded(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -33,15 +33,18 @@ def lookup_join(
     limit: int = BROADCAST_ROWS,
     salt_buckets: int = 32,
     salt_source: Column | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with a lookup table ``small`` on ``on``.
 
     If ``small`` fits the broadcast limit it is broadcast. Otherwise both sides are
     salted: each ``big`` row gets a bucket from ``salt_source`` (a hash of its row id)
     and ``small`` is repeated once per bucket, so one hot key is spread over
-    ``salt_buckets`` tasks instead of one.
+    ``salt_buckets`` tasks instead of one. ``known_rows`` is a row count measured
+    earlier, saving the counting job.
     """
-    if small.limit(limit + 1).count() <= limit:
+    rows = known_rows if known_rows is not None else small.limit(limit + 1).count()
+    if rows <= limit:
         return big.join(F.broadcast(small), on, how)
     if salt_source is None:
         salt_source = F.monotonically_increasing_id()

@@ -11,6 +11,11 @@ Every term is stored as a fixed-point integer (``SCALE`` units per nat), so a ro
 score is an integer sum that does not depend on row order or partitioning; equal
 scores are exact ties, broken by the lowest label index of the dictionary.
 
+Scoring is "wide": the classes of a model occupy slots ``0..S-1`` (slot = label
+index), every entry is joined once with a per-(index, value) weight row holding all
+slots, and one aggregate keyed by row id sums the slots. Input hash-partitioned by
+``sample_id`` is therefore scored without any shuffle.
+
 Everything runs for many independent models at once: ``keys`` names the columns that
 identify one model (a dataset, a dataset and view pair, a dataset and threshold).
 Counts are additive, so a model grows by adding the counts of new rows instead of
@@ -21,10 +26,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pseudolabel import session
 from pseudolabel.functions import vectors as V
 from pseudolabel.functions.joins import bounded, lookup_join
 
@@ -41,11 +46,16 @@ def fixed(x: Column) -> Column:
 
 @dataclass
 class CountModel:
-    """Fitted counts: ``classes(keys, label, n)`` and ``values(keys, label, feat_index, value, m)``."""
+    """Fitted counts: ``classes(keys, label, n)`` and ``values(keys, label, feat_index, value, m)``.
+
+    ``value_rows`` is the measured row count of ``values`` once the model is
+    materialised; it decides whether scoring broadcasts the weights.
+    """
 
     keys: list[str]
     classes: DataFrame
     values: DataFrame
+    value_rows: int | None = None
 
     def add(self, other: "CountModel") -> "CountModel":
         """Counts of both models summed (the model of the union of their rows)."""
@@ -60,8 +70,19 @@ class CountModel:
         )
         return CountModel(k, classes, values)
 
-    def persist(self, cut) -> "CountModel":
-        return CountModel(self.keys, cut(self.classes), cut(self.values))
+    def materialise(self) -> "CountModel":
+        """Cache both tables and measure ``values``; one job, which also fills the cache.
+
+        The cached tables derive from checkpointed rounds, so a lost block is rebuilt
+        from a short lineage.
+        """
+        classes = self.classes.persist(StorageLevel.MEMORY_AND_DISK)
+        values = self.values.persist(StorageLevel.MEMORY_AND_DISK)
+        return CountModel(self.keys, classes, values, values.count())
+
+    def release(self) -> None:
+        self.classes.unpersist()
+        self.values.unpersist()
 
 
 def fit_counts(labelled: DataFrame, keys: list[str]) -> CountModel:
@@ -86,87 +107,144 @@ def value_cardinality(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def class_priors(model: CountModel, dictionary: DataFrame) -> DataFrame:
-    """``(keys..., label, label_index, n, prior)`` for every class with ``n > 0``.
+    """``(keys..., label, label_index, n, prior)`` for every dictionary class with ``n > 0``.
 
-    Only classes of the dictionary are scored, so a class never seen in the
-    starting labelled rows cannot be predicted.
+    Only classes of the dictionary are scored, so a label value outside it (as written
+    in index label space) never becomes a prediction.
     """
     k = model.keys
+    known = model.classes.join(dictionary.select(*k, "label", "label_index"), k + ["label"])
     totals = model.classes.groupBy(*k).agg(F.sum("n").alias("_total"))
-    return (
-        model.classes.filter(F.col("n") > 0)
-        .join(totals, k)
-        .join(dictionary.select(*k, "label", "label_index"), k + ["label"])
-        .select(
-            *k,
-            "label",
-            "label_index",
-            "n",
-            fixed(F.log(F.col("n") / F.col("_total"))).alias("prior"),
+    return known.filter(F.col("n") > 0).join(totals, k).select(
+        *k,
+        "label",
+        "label_index",
+        "n",
+        fixed(F.log(F.col("n") / F.col("_total"))).alias("prior"),
+    )
+
+
+def _slots(dictionary: DataFrame) -> int:
+    """Number of class slots: the largest label index plus one (one small job)."""
+    top = dictionary.agg(F.max("label_index")).collect()[0][0]
+    return 1 if top is None else int(top) + 1
+
+
+def class_slots(priors: DataFrame, keys: list[str], slots: int) -> DataFrame:
+    """One row per model: ``label_j``, ``n_j``, ``prior_j`` for slot ``j`` (NULL if absent)."""
+    aggs = []
+    for j in range(slots):
+        hit = F.col("label_index") == j
+        aggs += [
+            F.max(F.when(hit, F.col("label"))).alias(f"label_{j}"),
+            F.max(F.when(hit, F.col("n"))).alias(f"n_{j}"),
+            F.max(F.when(hit, F.col("prior"))).alias(f"prior_{j}"),
+        ]
+    return priors.groupBy(*keys).agg(*aggs)
+
+
+def slot_weights(model: CountModel, priors: DataFrame, cardinality: DataFrame, slots: int) -> DataFrame:
+    """``(keys..., feat_index, value, w_0..w_{S-1})``: per-class weight of an entry seen in training."""
+    k = model.keys
+    w = (
+        model.values.join(F.broadcast(priors.select(*k, "label", "label_index", "n")), k + ["label"])
+        .join(cardinality, k + ["feat_index"], "left")
+        .withColumn(
+            "_w",
+            fixed(
+                F.log(
+                    (F.col("m") + F.lit(1)).cast("double")
+                    / (F.col("n") + F.coalesce(F.col("k"), F.lit(1))).cast("double")
+                )
+            ),
         )
     )
+    return w.groupBy(*k, "feat_index", "value").agg(
+        *[F.max(F.when(F.col("label_index") == j, F.col("_w"))).alias(f"w_{j}") for j in range(slots)]
+    )
 
 
-def score_rows(
-    model: CountModel, cardinality: DataFrame, dictionary: DataFrame, rows: DataFrame
+def score_slots(
+    model: CountModel, cardinality: DataFrame, dictionary: DataFrame, rows: DataFrame, slots: int
 ) -> DataFrame:
-    """Per-class fixed-point scores ``(keys..., sample_id, label, label_index, score_fx)``.
+    """``(keys..., sample_id, s_0..s_{S-1}, label_0..label_{S-1})`` fixed-point scores.
 
-    ``rows`` are ``(keys..., sample_id, feat_idx, feat_val)``. Entries are crossed with
-    the (few) classes of their model through a broadcast, the per-entry weights come
-    from a size-checked lookup join, and the sum groups by row id, so input that is
-    already hash-partitioned by ``sample_id`` is scored without a shuffle.
+    ``rows`` are ``(keys..., sample_id, feat_idx, feat_val)``. Class slots and ``K_i``
+    are broadcast (their size is bounded by the dictionary and the feature count), the
+    entry weights come from a size-checked lookup join, and the only aggregate groups
+    by row id.
     """
     k = model.keys
-    priors = bounded(class_priors(model, dictionary))
-    weights = model.values.select(*k, "label", "feat_index", "value", "m")
+    priors = class_priors(model, dictionary)
+    # one row per model, from the size-checked dictionary
+    cls = F.broadcast(class_slots(priors, k, slots))
+    weights = slot_weights(model, priors, cardinality, slots)
     ent = V.explode_entries(rows, k + ["sample_id"], outer=True)
-    crossed = ent.join(priors, k)
-    with_k = crossed.join(bounded(cardinality), k + ["feat_index"], "left")
-    with_m = lookup_join(
-        with_k,
+    joined = ent.join(cls, k).join(cardinality, k + ["feat_index"], "left")
+    joined = lookup_join(
+        joined,
         weights,
-        k + ["label", "feat_index", "value"],
+        k + ["feat_index", "value"],
         "left",
         salt_source=F.col("sample_id"),
+        known_rows=model.value_rows,
     )
-    term = F.when(F.col("feat_index").isNull(), F.lit(0).cast("bigint")).otherwise(
-        fixed(
-            F.log(
-                (F.coalesce(F.col("m"), F.lit(0)) + F.lit(1)).cast("double")
-                / (F.col("n") + F.coalesce(F.col("k"), F.lit(1))).cast("double")
-            )
+    kk = F.coalesce(F.col("k"), F.lit(1))
+    aggs = []
+    for j in range(slots):
+        unseen = fixed(-F.log((F.col(f"n_{j}") + kk).cast("double")))
+        term = F.when(F.col("feat_index").isNull(), F.lit(0).cast("bigint")).otherwise(
+            F.coalesce(F.col(f"w_{j}"), unseen)
         )
-    )
-    return with_m.groupBy(*k, "sample_id", "label", "label_index", "prior").agg(
-        (F.col("prior") + F.sum(term)).alias("score_fx")
-    ).drop("prior")
+        aggs += [
+            (F.max(F.col(f"prior_{j}")) + F.coalesce(F.sum(term), F.lit(0))).alias(f"s_{j}"),
+            F.max(F.col(f"label_{j}")).alias(f"label_{j}"),
+        ]
+    return joined.groupBy(*k, "sample_id").agg(*aggs)
 
 
-def predict_from_scores(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """Prediction and confidence per row from per-class fixed-point scores.
+def predict_slots(scores: DataFrame, keys: list[str], slots: int) -> DataFrame:
+    """Prediction and confidence from slot scores.
 
-    ``pred_label`` has the best score, ties going to the lowest ``label_index``;
+    ``pred_label`` has the best score, ties going to the lowest slot (label index);
     ``confidence = 1 / sum_c exp(score_c - best)``.
     """
-    best = F.max(F.struct(F.col("score_fx"), (-F.col("label_index")).alias("neg_index"), "label"))
-    grouped = scores.groupBy(*keys, "sample_id").agg(
-        best.alias("_best"), F.collect_list("score_fx").alias("_all")
-    )
+    arr = F.array(*[F.col(f"s_{j}") for j in range(slots)])
+    labels = F.array(*[F.col(f"label_{j}") for j in range(slots)])
+    scored = scores.select(*keys, "sample_id", arr.alias("_s"), labels.alias("_l"))
+    best = F.array_max("_s")
+    pos = F.array_position("_s", best)
     denom = F.aggregate(
-        F.col("_all"),
+        F.filter("_s", lambda s: s.isNotNull()),
         F.lit(0.0),
-        lambda acc, s: acc + F.exp((s - F.col("_best.score_fx")).cast("double") / F.lit(float(SCALE))),
+        lambda acc, s: acc + F.exp((s - best).cast("double") / F.lit(float(SCALE))),
     )
-    return grouped.select(
+    return scored.select(
         *keys,
         "sample_id",
-        F.col("_best.label").alias("pred_label"),
-        (-F.col("_best.neg_index")).cast("int").alias("pred_index"),
+        F.element_at("_l", pos.cast("int")).alias("pred_label"),
+        (pos - 1).cast("int").alias("pred_index"),
         (F.lit(1.0) / denom).alias("confidence"),
     )
 
 
+def long_scores(scores: DataFrame, keys: list[str], slots: int) -> DataFrame:
+    """Per-class scores ``(keys..., sample_id, label, score)`` as natural-log doubles."""
+    pairs = F.array(
+        *[F.struct(F.col(f"label_{j}").alias("label"), F.col(f"s_{j}").alias("s")) for j in range(slots)]
+    )
+    return (
+        scores.select(*keys, "sample_id", F.explode(pairs).alias("_p"))
+        .filter(F.col("_p.label").isNotNull())
+        .select(
+            *keys,
+            "sample_id",
+            F.col("_p.label").alias("label"),
+            (F.col("_p.s") / F.lit(float(SCALE))).alias("score"),
+        )
+    )
+
+
 class CountLearner:
     """The count learner behind the common learner interface of the labelling loops.
 
@@ -178,22 +256,24 @@ class CountLearner:
 
     def __init__(self, keys: list[str], cardinality: DataFrame, dictionary: DataFrame):
         self.keys = keys
-        self.cardinality = cardinality
-        self.dictionary = dictionary
+        # both are fixed for the run: check their size once
+        self.cardinality = bounded(cardinality)
+        self.dictionary = bounded(dictionary)
+        self.slots = _slots(dictionary)
 
     def fit(self, labelled: DataFrame) -> CountModel:
-        return fit_counts(labelled, self.keys)
+        return fit_counts(labelled, self.keys).materialise()
 
     def grow(self, model: CountModel, added: DataFrame) -> CountModel:
-        return model.add(fit_counts(added, self.keys)).persist(session.cut)
+        grown = model.add(fit_counts(added, self.keys)).materialise()
+        model.release()
+        return grown
 
-    def predict(self, model: CountModel, rows: DataFrame) -> DataFrame:
-        scores = score_rows(model, self.cardinality, self.dictionary, rows)
-        return predict_from_scores(scores, self.keys)
+    def scores(self, model: CountModel, rows: DataFrame) -> DataFrame:
+        return score_slots(model, self.cardinality, self.dictionary, rows, self.slots)
 
+    def predict(self, model: CountModel, rows: DataFrame) -> DataFrame:
+        return predict_slots(self.scores(model, rows), self.keys, self.slots)
 
-def score_table(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """Fixed-point scores as natural-log doubles."""
-    return scores.select(
-        *keys, "sample_id", "label", (F.col("score_fx") / F.lit(float(SCALE))).alias("score")
-    )
+    def long_scores(self, model: CountModel, rows: DataFrame) -> DataFrame:
+        return long_scores(self.scores(model, rows), self.keys, self.slots)

@@ -53,19 +53,21 @@ def pool_learner(inp: Inputs, extra: DataFrame | None = None) -> C.CountLearner:
     return C.CountLearner(KEYS, cardinality, session.cut(inp.dictionary))
 
 
-def _pool_scores(inp: Inputs) -> DataFrame:
+def _pool_model(inp: Inputs) -> tuple[C.CountLearner, C.CountModel, DataFrame]:
     learner = pool_learner(inp)
-    model = C.fit_counts(inp.only_eligible(inp.labelled), KEYS)
-    return C.score_rows(model, learner.cardinality, learner.dictionary, _rows(inp.only_eligible(inp.pool)))
+    model = learner.fit(inp.only_eligible(inp.labelled))
+    return learner, model, _rows(inp.only_eligible(inp.pool))
 
 
 def count_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class log score of every pool row under the count learner of its dataset."""
-    return C.score_table(_pool_scores(Inputs(spark, data_dir)), KEYS)
+    learner, model, pool = _pool_model(Inputs(spark, data_dir))
+    return learner.long_scores(model, pool).select("sample_id", "dataset", "label", "score")
 
 
 def pool_predictions(inp: Inputs) -> DataFrame:
-    return C.predict_from_scores(_pool_scores(inp), KEYS)
+    learner, model, pool = _pool_model(inp)
+    return learner.predict(model, pool)
 
 
 def confidence_argmax(spark: SparkSession, data_dir: str) -> DataFrame:

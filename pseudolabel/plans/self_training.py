@@ -193,6 +193,24 @@ def self_train(
     run_keys = [_key_tuple(r, keys) for r in given.select(*keys).distinct().collect()]
     run_frame = (_key_frame(spark, key_schema, run_keys))
 
+    written = F.col("pred_index").cast("double") if label_space == "index" else F.col("pred_label")
+
+    def new_rows(scored: DataFrame, rnd: int) -> DataFrame:
+        cols = [
+            *keys,
+            "sample_id",
+            written.alias("label"),
+            "feat_idx",
+            "feat_val",
+            F.lit(rnd).cast("int").alias("round_added"),
+            "confidence",
+            "pred_label",
+            "pred_index",
+        ]
+        if removal == "label_features":
+            cols.append("true_label")
+        return scored.filter(F.col("is_new")).select(*cols)
+
     def pool_after(rnd: int) -> DataFrame:
         """Pool after round ``rnd`` of the keys that ran it (round 0: the start)."""
         if rnd > 0 and removal in ("id", "complement"):
@@ -220,13 +238,13 @@ def self_train(
         rounds = {tuple(k): v for k, v in info["rounds"]}
         sizes = {tuple(k): v for k, v in info["sizes"]}
         tables = {r: pool_after(r) for r in range(0, done + 1)}
-        deltas = [store.load("added", r) for r in range(1, done + 1)]
+        deltas = [new_rows(store.load("scored", r), r) for r in range(1, done + 1)]
         first = done + 1
 
     active = [key for key in run_keys if key not in stopped]
     live = tables[first - 1]
     if active and first > 1:
-        live = live.join((_key_frame(spark, key_schema, active)), keys, "left_semi")
+        live = live.join(_key_frame(spark, key_schema, active), keys, "left_semi")
     model = learner.fit(_union([given] + [d.select(*given.columns) for d in deltas], given))
 
     rnd = first
@@ -242,35 +260,25 @@ def self_train(
         )
         flagged = store.keep(flagged, "scored", rnd)
         counts = {
-            _key_tuple(r, keys): r["added"]
+            _key_tuple(r, keys): (r["added"], r["kept"])
             for r in flagged.groupBy(*keys)
-            .agg(F.sum(F.col("is_new").cast("long")).alias("added"))
+            .agg(
+                F.sum(F.col("is_new").cast("long")).alias("added"),
+                F.sum((~F.col("is_new")).cast("long")).alias("kept"),
+            )
             .collect()
         }
-        written = F.col("pred_index").cast("double") if label_space == "index" else F.col("pred_label")
-        new_cols = [
-            *keys,
-            "sample_id",
-            written.alias("label"),
-            "feat_idx",
-            "feat_val",
-            F.lit(rnd).alias("round_added"),
-            "confidence",
-            "pred_label",
-            "pred_index",
-        ]
-        if removal == "label_features":
-            new_cols.append("true_label")
-        new = store.keep(flagged.filter("is_new").select(*new_cols), "added", rnd)
+        new = new_rows(flagged, rnd)
         if removal in ("id", "complement"):
             after = flagged.filter(~F.col("is_new")).select(*pool_cols)
+            left = {key: c[1] for key, c in counts.items()}
         else:
             after = store.keep(_next_pool(flagged, new, keys, removal, pool_cols, nparts), "pool", rnd)
+            left = _counts(after, keys)
         tables[rnd] = after
-        left = _counts(after, keys)
         still = []
         for key in active:
-            added = counts.get(key, 0)
+            added = counts.get(key, (0, 0))[0]
             sizes[key] = [sizes[key][0] + added, left.get(key, 0)]
             rounds[key] = rnd
             history.append((*key, rnd, added, sizes[key][0], sizes[key][1]))
@@ -282,7 +290,7 @@ def self_train(
         store.commit(rnd, _state_info(history, stopped, rounds, sizes))
         active = still
         if active:
-            live = after.join((_key_frame(spark, key_schema, active)), keys, "left_semi")
+            live = after.join(_key_frame(spark, key_schema, active), keys, "left_semi")
             if learner_is_incremental(learner):
                 model = learner.grow(model, new.select(*given.columns))
             else:

@@ -51,7 +51,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint, keeping its partitioning."""
+    """Materialise ``df`` as a reliable checkpoint, keeping its partitioning.
+
+    The checkpoint keeps the plan's output partitioning, so a table hash-partitioned
+    by row id stays co-partitioned with everything derived from it by row id and the
+    next round needs no shuffle. (Caching first would save one recomputation of the
+    plan but hides that partitioning.)
+    """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
