@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT: dict[str, str] = {}
@@ -53,13 +54,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint, keeping its partitioning.
 
-    The checkpoint keeps the plan's output partitioning, so a table hash-partitioned
-    by row id stays co-partitioned with everything derived from it by row id and the
-    next round needs no shuffle. (Caching first would save one recomputation of the
-    plan but hides that partitioning.)
+    Labelling rounds hash-partition their tables by row id so that scoring, flagging
+    and pool updates never shuffle. A checkpoint only records that partitioning when
+    the plan is not adaptively re-planned, so adaptive execution is paused while this
+    one plan runs (and restored after). The plan is cached while the checkpoint is
+    written, so it runs once instead of once for the action and again for the files.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
+    finally:
+        spark.conf.set(key, before)
 
 
 def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
