@@ -26,10 +26,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pseudolabel import session
 from pseudolabel.functions import vectors as V
 from pseudolabel.functions.joins import bounded, lookup_join
 
@@ -71,18 +71,18 @@ class CountModel:
         return CountModel(k, classes, values)
 
     def materialise(self) -> "CountModel":
-        """Cache both tables and measure ``values``; one job, which also fills the cache.
+        """Write both tables as reliable checkpoints and measure ``values``.
 
-        The cached tables derive from checkpointed rounds, so a lost block is rebuilt
-        from a short lineage.
+        A grown model is the previous model's counts plus the new rows' counts; cutting
+        the lineage here keeps every round's plan one aggregate deep, however many
+        rounds ran, and a lost executor is recovered by re-reading the files.
         """
-        classes = self.classes.persist(StorageLevel.MEMORY_AND_DISK)
-        values = self.values.persist(StorageLevel.MEMORY_AND_DISK)
+        classes = session.cut(self.classes)
+        values = session.cut(self.values)
         return CountModel(self.keys, classes, values, values.count())
 
     def release(self) -> None:
-        self.classes.unpersist()
-        self.values.unpersist()
+        """Nothing is cached: the tables are checkpoint files, removed with the folder."""
 
 
 def fit_counts(labelled: DataFrame, keys: list[str]) -> CountModel:
