@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pseudolabel.sources import samples as S
+from pseudolabel.sources import svm_lines
 from pseudolabel.plans.inputs import Inputs
 
 SPLIT_SEED = 7
@@ -57,3 +58,15 @@ def label_coding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long (row, feature, value) table of the clean vectors."""
     return S.feature_long_table(Inputs(spark, data_dir).clean)
+
+
+def parse_svm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse libSVM text lines into sparse rows per dataset, one per distinct line."""
+    inp = Inputs(spark, data_dir)
+    return svm_lines.parse_lines(inp.table("svm_lines"), inp.datasets)
+
+
+def svm_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """libSVM lines that cannot be parsed, with the first reason each fails."""
+    inp = Inputs(spark, data_dir)
+    return svm_lines.line_quarantine(inp.table("svm_lines"), inp.datasets)

@@ -3,7 +3,7 @@
 import pytest
 
 from pseudolabel.plans import count_jobs, count_jobs_sql, feature_jobs, feature_jobs_sql, prep_jobs
-from pseudolabel.sources import samples_sql
+from pseudolabel.sources import samples_sql, svm_lines_sql
 
 from sqlcheck import assert_same, duck
 
@@ -16,6 +16,8 @@ CASES = [
     (prep_jobs.label_state_counts, samples_sql.LABEL_STATE_COUNTS_SQL),
     (prep_jobs.label_coding_audit, samples_sql.LABEL_CODING_AUDIT_SQL),
     (prep_jobs.feature_long_table, samples_sql.FEATURE_LONG_TABLE_SQL),
+    (prep_jobs.parse_svm_lines, svm_lines_sql.PARSE_SVM_LINES_SQL),
+    (prep_jobs.svm_line_quarantine, svm_lines_sql.SVM_LINE_QUARANTINE_SQL),
     (feature_jobs.feature_view_check, feature_jobs_sql.FEATURE_VIEW_CHECK_SQL),
     (feature_jobs.view_range_slice, feature_jobs_sql.VIEW_RANGE_SLICE_SQL),
     (feature_jobs.view_list_slice, feature_jobs_sql.VIEW_LIST_SLICE_SQL),
