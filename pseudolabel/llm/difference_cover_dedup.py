@@ -28,7 +28,7 @@ def _bytes(texts: pa.ChunkedArray) -> Letters:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", others: tuple[str, ...] = ()
 ) -> DataFrame:
     """Cut bytes covered by a ``length``-byte string that also starts earlier.
 
@@ -37,7 +37,7 @@ def remove_repeated_bytes(
     Returns ``id_column``, ``n_bytes``, ``spans`` (start and end of each maximal removed run)
     and ``kept`` (the remaining bytes), one row per input row. Null texts are empty; rows that
     share an id follow one another in the order of their text, so all but one of several
-    equal rows are cut; rows without id come last. Other columns are ignored.
+    equal rows are cut; rows without id come last. Columns named in ``others`` are handed through.
     ``length`` must be at least 80, so that sampled strings keep 8 bytes.
     """
     if length < PERIOD + 7:
@@ -70,12 +70,12 @@ def remove_repeated_bytes(
         lists = pa.array(np.searchsorted(begins, firsts), pa.int32())
         left = np.concatenate([[0], np.cumsum(~removed)])
         return pa.table({
-            id_column: rows[id_column],
+            **{name: rows[name] for name in (id_column, *others)},
             "n_bytes": pa.array(np.diff(firsts), pa.int64()),
             "spans": pa.ListArray.from_arrays(lists, pairs),
             "kept": texts_from(letters.values[~removed], left[firsts], pa.binary()),
         })
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
-    return mark_repeats(docs.select(id_column, text_column), scheme, finish, schema, id_column, text_column)
+    kinds = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in (id_column, *others))
+    schema = f"{kinds}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
+    return mark_repeats(docs.select(id_column, text_column, *others), scheme, finish, schema, id_column, text_column)

@@ -6,11 +6,16 @@ and files to counts and digests that are easy to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pseudolabel.llm.block_anchor_dedup import remove_repeated_passages
 from pseudolabel.llm.difference_cover_dedup import remove_repeated_bytes
+from pseudolabel.llm.near_duplicates import near_duplicates
+from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
+from pseudolabel.llm.source_mixing import mix_sources
+from pseudolabel.llm.storage import Scratch
+from pseudolabel.llm.winnowing import shared_passages
 from pseudolabel.sources.tables import read_table
 
 
@@ -28,3 +33,49 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of 13 words from the benchmark, and how much of them."""
+    found = shared_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles; the first of each stays."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), percent=85, shingle_words=3)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    listed, mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    taken = mixed.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return listed.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken"), "source"
+    )
+
+
+def is_held_out() -> Column:
+    """A third of all documents, told by their id, whose labels are kept for grading."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def quality_ranking(featured_docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from the labelled documents that are not held out."""
+    known = labels.select("doc_id", F.col("quality").alias("label")).where(~is_held_out())
+    return learn_ranking(featured_docs.join(known, "doc_id"))
+
+
+def ranked_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels."""
+    with Scratch(spark) as scratch:
+        docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+        docs = scratch.stored(featured(docs), keep=True)
+        ranking = quality_ranking(docs, read_table(spark, data_dir, "labels"))
+        scored = docs.select("doc_id", is_held_out().alias("held_out"), ranking.score(F.col("features")).alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
