@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pseudolabel.llm.block_anchor_dedup import remove_repeated_passages
+from pseudolabel.llm.chat_format import format_chats, read_learned, read_turns
+from pseudolabel.llm.columns import let
 from pseudolabel.llm.difference_cover_dedup import remove_repeated_bytes
 from pseudolabel.llm.near_duplicates import near_duplicates
+from pseudolabel.llm.page_text import main_text
+from pseudolabel.llm.paragraph_sketch import as_text, differing, likeness, paragraph_digests, sketch
 from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
+from pseudolabel.llm.revisits import resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
 from pseudolabel.llm.storage import Scratch
 from pseudolabel.llm.winnowing import shared_passages
@@ -79,3 +84,50 @@ def ranked_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         ranking = quality_ranking(docs, read_table(spark, data_dir, "labels"))
         scored = docs.select("doc_id", is_held_out().alias("held_out"), ranking.score(F.col("features")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations and reduce what can be read back from the result to counts and digests."""
+    chats = format_chats(turns)
+    said = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    chats = chats.withColumn("said", said).withColumn("learned", read_learned(F.col("formatted"), F.col("loss")))
+    return chats.select(
+        "conv_id", F.size("said").cast("bigint").alias("n_turns"), F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"), F.size("attachments").alias("n_attachments"), "expanded_tokens",
+    )
+
+
+def resolved_revisits(records: DataFrame) -> DataFrame:
+    """Resolve all revisits of a crawl and attach the size and digest of the body each stands for."""
+    found = resolve_revisits(records)
+    bodies = records.select(F.col("record_id").alias("response_id"), F.length("body").cast("bigint").alias("n_chars"), F.sha2("body", 256).alias("body_sha256"))
+    return found.join(bodies, "response_id", "left").select(
+        "record_id", "url", "captured_at", "outcome", "response_id", F.array_sort(F.map_entries("headers")).alias("headers"), "n_chars", "body_sha256"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def compared_versions(texts: DataFrame) -> DataFrame:
+    """Fingerprint ``text`` and its ``edited`` version, and compare the text with that and with ``next``."""
+    for name in ("text", "edited", "next"):
+        texts = texts.withColumn(f"{name}_digests", paragraph_digests(F.col(name)))
+    texts = texts.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *[f"{name}_digests" for name in ("text", "edited", "next")],
+    )
+    for name in ("text", "edited", "next"):
+        texts = texts.withColumn(f"{name}_sketch", sketch(F.col(f"{name}_digests")))
+    ours = F.col("text_digests"), F.col("text_sketch")
+    near = lambda other: let(
+        differing(ours[0], F.col(f"{other}_digests"), ours[1], F.col(f"{other}_sketch")), lambda d: likeness(ours[0], F.col(f"{other}_digests"), d)
+    )
+    return texts.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("text_sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        near("edited").alias("near_edited"), near("next").alias("near_next"),
+    )
