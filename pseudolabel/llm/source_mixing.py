@@ -126,12 +126,13 @@ def mix_sources(
             pieces = pieces.withColumn("text", F.array_join(words, " "))
         pieces = pieces.drop("start", "size")
 
-        shards = max(1, math.ceil((plan.agg(F.sum("slots")).first()[0] or 0) / shard_blocks))
+        all_slots = plan.agg(F.sum("slots")).first()[0] or 0
+        shards = max(1, math.ceil(all_slots / shard_blocks))
         rows = plan.where("slots > 0").select(
             "source", "blocks", "slots", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))).alias("part")
         )
         first = F.col("part") * SLOTS_PER_ROW
-        rows = rows.repartition(F.col("source"), F.col("part")).select(
+        rows = rows.repartition(max(1, math.ceil(all_slots / (16 * SLOTS_PER_ROW))), "source", "part").select(
             "source", "blocks", F.explode(F.sequence(first, F.least(first + SLOTS_PER_ROW, F.col("slots")) - 1)).alias("number")
         )
         key = F.xxhash64(F.lit(seed), "source", F.floor(F.col("number") / F.col("blocks")))
@@ -142,7 +143,8 @@ def mix_sources(
             F.xxhash64(F.lit(seed), F.lit("slot"), "source", "number").alias("slot"),
         )
         same_block = F.col("p.source").eqNullSafe(F.col("d.source")) & (F.col("p.block") == F.col("d.block"))
-        mixed = pieces.alias("p").join(drawn.alias("d"), same_block).select(
+        # few rows grow into many slots just before the join, so their size before that says nothing
+        mixed = pieces.alias("p").join(drawn.hint("merge").alias("d"), same_block).select(
             "shard", "slot", F.col("from").alias("piece_start"), F.col("id").alias(id_column), "p.source", "n_words", *(["text"] if with_text else [])
         )
         same_source = F.col("r.source").eqNullSafe(F.col("s.source"))
