@@ -15,7 +15,7 @@ from pseudolabel.llm.columns import let
 from pseudolabel.llm.difference_cover_dedup import remove_repeated_bytes
 from pseudolabel.llm.near_duplicates import near_duplicates
 from pseudolabel.llm.page_text import main_text
-from pseudolabel.llm.paragraph_sketch import as_text, differing, likeness, paragraph_digests, sketch
+from pseudolabel.llm.paragraph_sketch import as_text, differing, entries, likeness, paragraph_digests, sketch
 from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
 from pseudolabel.llm.revisits import resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
@@ -122,7 +122,7 @@ def compared_versions(texts: DataFrame) -> DataFrame:
         *[f"{name}_digests" for name in ("text", "edited", "next")],
     )
     for name in ("text", "edited", "next"):
-        texts = texts.withColumn(f"{name}_sketch", sketch(F.col(f"{name}_digests")))
+        texts = texts.withColumn(f"{name}_sketch", sketch(entries(F.col(f"{name}_digests"))))
     ours = F.col("text_digests"), F.col("text_sketch")
     near = lambda other: let(
         differing(ours[0], F.col(f"{other}_digests"), ours[1], F.col(f"{other}_sketch")), lambda d: likeness(ours[0], F.col(f"{other}_digests"), d)

@@ -19,10 +19,10 @@ from pseudolabel.llm.columns import let
 
 PARAGRAPH = r"([^\n]{1,256})"
 SMALL = 4  # cells in each of the three tables of a fingerprint
-GROUP_DIGESTS = 16
-WIDTHS = (16, 32, 128)
+GROUP_DIGESTS = 12
+WIDTHS = (8, 16, 64)
 ROUNDS = 24
-_CELLS = "array<struct<n:int,key:bigint,check:bigint>>"
+_ENTRIES = "array<struct<n:int,key:bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -31,28 +31,28 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _toggled(cells: Column, digest: Column, times: Column, width: int) -> Column:
-    """Add a digest ``times`` (1 or -1) to its cell in each of the three tables."""
-    mix = F.xxhash64(digest, F.lit(width))
-    places = F.array(*[F.pmod(F.shiftright(mix, 20 * i), F.lit(width)).cast("int") + i * width for i in range(3)])
+def entries(digests: Column, n: int = 1) -> Column:
+    """Each digest ``n`` times."""
+    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
 
-    def put(found: Column) -> Column:
-        at, check = found["at"], found["check"]
-        return F.transform(
-            cells,
-            lambda cell, i: F.when(
-                (i == at[0]) | (i == at[1]) | (i == at[2]),
-                F.struct((cell["n"] + times).alias("n"), cell["key"].bitwiseXOR(digest).alias("key"), cell["check"].bitwiseXOR(check).alias("check")),
-            ).otherwise(cell),
-        )
 
-    return let(F.struct(places.alias("at"), F.xxhash64(digest).alias("check")), put)
+def sketch(held: Column, width: int = SMALL) -> Column:
+    """Cells of three tables with ``width`` cells each, holding all entries (``n`` times ``key``)."""
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
+
+    def add(cell: Column, entry: Column) -> Column:
+        key = entry["key"]
+        return F.struct(
+            (cell["n"] + entry["n"]).alias("n"), cell["key"].bitwiseXOR(key).alias("key"), cell["check"].bitwiseXOR(F.xxhash64(key)).alias("check")
+        )
 
+    def table(shift: int) -> Column:
+        # each table takes its own bits of the digest
+        places = F.sequence(F.lit(0).cast("bigint"), F.lit(width - 1).cast("bigint"))
+        here = lambda place: F.filter(held, lambda e: F.shiftright(e["key"], shift).bitwiseAND(F.lit(width - 1)) == place)
+        return F.transform(places, lambda place: F.aggregate(here(place), empty, add))
 
-def sketch(digests: Column, width: int = SMALL) -> Column:
-    """Cells of three tables with ``width`` cells each."""
-    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check")), 3 * width)
-    return F.aggregate(digests, empty.cast(_CELLS), lambda cells, digest: _toggled(cells, digest, F.lit(1), width))
+    return F.concat(table(0), table(16), table(32))
 
 
 def as_text(cells: Column) -> Column:
@@ -62,20 +62,20 @@ def as_text(cells: Column) -> Column:
 
 def recovered(ours: Column, theirs: Column, width: int = SMALL) -> Column:
     """Digests that only one of two sketches holds (``n`` 1: ours, -1: theirs); null if peeling gets stuck."""
-    rest = F.zip_with(
-        ours, theirs,
-        lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")),
-    )
-    found = "array<struct<n:int,key:bigint>>"
-    state = F.struct(rest.alias("cells"), F.array().cast(found).alias("found"), F.lit(True).alias("open"))
+
+    def less(ours: Column, theirs: Column) -> Column:
+        return F.zip_with(ours, theirs, lambda a, b: F.struct(
+            (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
+        ))
+
+    state = F.struct(less(ours, theirs).alias("cells"), F.array().cast(_ENTRIES).alias("found"), F.lit(True).alias("open"))
 
     def peel(s: Column, _: Column) -> Column:
         single = F.filter(s["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
         single = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
-        freed = lambda ready: F.struct(
-            F.aggregate(ready, s["cells"], lambda cells, d: _toggled(cells, d["key"], -d["n"], width)).alias("cells"),
-            F.concat(s["found"], ready).alias("found"), (F.size(ready) > 0).alias("open"),
-        )
+        freed = lambda ready: F.when(
+            F.size(ready) > 0, F.struct(less(s["cells"], sketch(ready, width)).alias("cells"), F.concat(s["found"], ready).alias("found"), F.lit(True).alias("open"))
+        ).otherwise(F.struct(s["cells"], s["found"], F.lit(False).alias("open")))
         return F.when(s["open"], let(single, freed)).otherwise(s)
 
     left = lambda s: F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
@@ -85,20 +85,23 @@ def recovered(ours: Column, theirs: Column, width: int = SMALL) -> Column:
 def differing(ours: Column, theirs: Column, our_sketch: Column, their_sketch: Column) -> Column:
     """Digests that only one of two lists holds, recovered from sketches that grow until it works.
 
-    The small sketches of both texts are tried first. If even the largest get stuck, which takes
-    digests that share all their cells at every size, the lists themselves are compared.
+    The small sketches of both texts are tried first, then groups of digests with larger ones. If
+    even the largest get stuck, which takes digests that share all their cells at every size, the
+    group's lists themselves are compared.
     """
     groups = F.ceil((F.size(ours) + F.size(theirs)) / GROUP_DIGESTS).cast("int")
 
-    def at_width(width: int) -> Column:
-        part = lambda digests, group: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 8), groups) == group)
-        each = F.transform(F.sequence(F.lit(0), groups - 1), lambda g: recovered(sketch(part(ours, g), width), sketch(part(theirs, g), width), width))
-        return F.flatten(each)  # null if one group is stuck
+    def of_group(group: Column) -> Column:
+        part = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 44), groups) == group)
+
+        def retried(both: Column) -> Column:
+            a, b = both["ours"], both["theirs"]
+            tries = [recovered(sketch(entries(a), width), sketch(entries(b), width), width) for width in WIDTHS]
+            return F.coalesce(*tries, F.concat(entries(F.array_except(a, b)), entries(F.array_except(b, a), -1)))
+
+        return let(F.struct(part(ours).alias("ours"), part(theirs).alias("theirs")), retried)
 
-    side = lambda a, b, n: F.transform(F.array_except(a, b), lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
-    return F.coalesce(
-        recovered(our_sketch, their_sketch), *map(at_width, WIDTHS), F.concat(side(ours, theirs, 1), side(theirs, ours, -1))
-    )
+    return F.coalesce(recovered(our_sketch, their_sketch), F.flatten(F.transform(F.sequence(F.lit(0), groups - 1), of_group)))
 
 
 def likeness(ours: Column, theirs: Column, difference: Column) -> Column:
