@@ -20,7 +20,7 @@ from pseudolabel.llm.columns import let
 
 START, ROLE_END, END = "<|start|>", "<|says|>", "<|end|>"
 # What follows the first character of a control string of this or another common chat format.
-_REST = r"(?=\||/?s>|/?INST\]|/?SYS>|<SYS>|/SYS>)"
+_REST = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 PART = "struct<type:string,text:string,ref:string,tokens:int>"
 _VISITED = "struct<content:string,spans:array<struct<start:int,end:int>>,attachments:array<struct<type:string,ref:string,tokens:int>>>"
 
