@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pseudolabel import session
 from pseudolabel.functions import vectors as V
-from pseudolabel.functions.joins import bounded, lookup_join
+from pseudolabel.functions.joins import BROADCAST_ROWS, bounded, lookup_join
 
 # Fixed-point units per nat. |ln| of a count ratio stays below ~30 for any realistic
 # row count, so a row may hold about 3e5 entries before a 64-bit sum could overflow
@@ -165,7 +165,7 @@ def slot_weights(model: CountModel, priors: DataFrame, cardinality: DataFrame, s
 
 
 def score_slots(
-    model: CountModel, cardinality: DataFrame, dictionary: DataFrame, rows: DataFrame, slots: int
+    model: CountModel, cardinality: DataFrame, dictionary: DataFrame, rows: DataFrame, slots: int, cardinality_rows: int | None = None
 ) -> DataFrame:
     """``(keys..., sample_id, s_0..s_{S-1}, label_0..label_{S-1})`` fixed-point scores.
 
@@ -180,7 +180,7 @@ def score_slots(
     cls = F.broadcast(class_slots(priors, k, slots))
     weights = slot_weights(model, priors, cardinality, slots)
     ent = V.explode_entries(rows, k + ["sample_id"], outer=True)
-    joined = ent.join(cls, k).join(cardinality, k + ["feat_index"], "left")
+    joined = lookup_join(ent.join(cls, k), cardinality, k + ["feat_index"], "left", salt_source=F.col("sample_id"), known_rows=cardinality_rows)
     joined = lookup_join(
         joined,
         weights,
@@ -257,7 +257,8 @@ class CountLearner:
     def __init__(self, keys: list[str], cardinality: DataFrame, dictionary: DataFrame):
         self.keys = keys
         # both are fixed for the run: check their size once
-        self.cardinality = bounded(cardinality)
+        self.cardinality_rows = cardinality.count()
+        self.cardinality = F.broadcast(cardinality) if self.cardinality_rows <= BROADCAST_ROWS else cardinality
         self.dictionary = bounded(dictionary)
         self.slots = _slots(dictionary)
 
@@ -270,7 +271,7 @@ class CountLearner:
         return grown
 
     def scores(self, model: CountModel, rows: DataFrame) -> DataFrame:
-        return score_slots(model, self.cardinality, self.dictionary, rows, self.slots)
+        return score_slots(model, self.cardinality, self.dictionary, rows, self.slots, self.cardinality_rows)
 
     def predict(self, model: CountModel, rows: DataFrame) -> DataFrame:
         return predict_slots(self.scores(model, rows), self.keys, self.slots)

@@ -135,7 +135,8 @@ class _Store:
             if not name.startswith("round="):
                 continue
             rnd = int(name.split("=", 1)[1])
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_committed.json")
+            # a marker counts only once it is completely written
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_committed.json/_SUCCESS")
             if fs.exists(marker) and (best is None or rnd > best):
                 best = rnd
         if best is None:

@@ -13,7 +13,7 @@ d AS (
 ),
 b AS (
   SELECT line_id, file_name, line_no,
-    regexp_replace(regexp_replace(line, '#.*$', ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') AS body
+    regexp_replace(regexp_replace(line, '(?s)#.*', ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') AS body
   FROM d
 ),
 t AS (
