@@ -1,6 +1,9 @@
-"""Fingerprints of documents that tell which paragraphs differ between two versions.
+"""Fingerprints of documents that tell which passages differ between two versions.
 
-Method: an invertible Bloom lookup sketch. The digest of every paragraph is added to three
+Lines are cut into passages of a few words. The words themselves set the cuts, so text put in or
+taken out changes the passages around it and no others, however few lines a text has.
+
+Method: an invertible Bloom lookup sketch. The digest of every passage is added to three
 cells, which keep a count and two exclusive ors. Subtracting the cells of two versions cancels
 what they share. Cells that hold a single digest then give it away; taking it out of its other
 cells frees more of them, until all differing digests are recovered. If that gets stuck, both
@@ -17,7 +20,11 @@ from pyspark.sql import functions as F
 
 from pseudolabel.llm.columns import let
 
-PARAGRAPH = r"([^\n]{1,256})"
+# Words end after any character that is no letter; characters of scripts without blanks are words of their own.
+WORD_END = r"(?<=[^a-zA-Z\x{AA}-\x{DFF}])"
+ENDING = 32  # one word in so many ends a stretch
+WORD = r"(?:[^ \n]{1,64}+ *+| ++)"
+PASSAGE = rf"((?<![^\n]){WORD}{{1,4}}+|{WORD}{{1,16}}+)"
 SMALL = 4  # cells in each of the three tables of a fingerprint
 GROUP_DIGESTS = 12
 WIDTHS = (8, 16, 64)
@@ -26,9 +33,16 @@ _ENTRIES = "array<struct<n:int,key:bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's lines; lines over 256 code points count in pieces. Null is empty."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 1)
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
+    """Distinct digests of a text's passages. Null is empty.
+
+    Stretches end with their line or after a word whose hash says so. Their first four words are a
+    passage, so short texts have several too, and up to 16 words each further one. Runs of over 64
+    characters without a blank count as several words.
+    """
+    words = F.split(F.coalesce(text, F.lit("")), WORD_END)
+    ends = lambda word: F.xxhash64(word).bitwiseAND(F.lit(ENDING - 1)) == 0
+    lines = F.array_join(F.transform(words, lambda w: F.when(ends(w), F.concat(w, F.lit("\n"))).otherwise(w)), "")
+    return F.array_distinct(F.transform(F.regexp_extract_all(lines, F.lit(PASSAGE), 1), lambda p: F.xxhash64(p)))
 
 
 def entries(digests: Column, n: int = 1) -> Column:
@@ -89,19 +103,24 @@ def differing(ours: Column, theirs: Column, our_sketch: Column, their_sketch: Co
     even the largest get stuck, which takes digests that share all their cells at every size, the
     group's lists themselves are compared.
     """
-    groups = F.ceil((F.size(ours) + F.size(theirs)) / GROUP_DIGESTS).cast("int")
+    # groups are dealt in two steps of about as many parts, so no step reads all digests once per group
+    parts = F.ceil(F.sqrt((F.size(ours) + F.size(theirs)) / GROUP_DIGESTS)).cast("int")
+    every = F.sequence(F.lit(0), parts - 1)
 
-    def of_group(group: Column) -> Column:
-        part = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 44), groups) == group)
+    def dealt(ours: Column, theirs: Column, shift: int, part: Column) -> Column:
+        own = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftright(d, shift), parts) == part)
+        return F.struct(own(ours).alias("ours"), own(theirs).alias("theirs"))
 
-        def retried(both: Column) -> Column:
-            a, b = both["ours"], both["theirs"]
-            tries = [recovered(sketch(entries(a), width), sketch(entries(b), width), width) for width in WIDTHS]
-            return F.coalesce(*tries, F.concat(entries(F.array_except(a, b)), entries(F.array_except(b, a), -1)))
+    def retried(both: Column) -> Column:
+        a, b = both["ours"], both["theirs"]
+        tries = [recovered(sketch(entries(a), width), sketch(entries(b), width), width) for width in WIDTHS]
+        return F.coalesce(*tries, F.concat(entries(F.array_except(a, b)), entries(F.array_except(b, a), -1)))
 
-        return let(F.struct(part(ours).alias("ours"), part(theirs).alias("theirs")), retried)
+    def of_part(part: Column) -> Column:
+        groups = lambda both: F.flatten(F.transform(every, lambda group: let(dealt(both["ours"], both["theirs"], 54, group), retried)))
+        return let(dealt(ours, theirs, 44, part), groups)
 
-    return F.coalesce(recovered(our_sketch, their_sketch), F.flatten(F.transform(F.sequence(F.lit(0), groups - 1), of_group)))
+    return F.coalesce(recovered(our_sketch, their_sketch), F.flatten(F.transform(every, of_part)))
 
 
 def likeness(ours: Column, theirs: Column, difference: Column) -> Column:

@@ -71,6 +71,15 @@ def test_sketches_recover_what_differs(spark):
         assert sorted((d["n"], d["key"]) for d in row.found) == sorted([(1, d) for d in set(row.x) - set(row.y)] + [(-1, d) for d in set(row.y) - set(row.x)])
 
 
+def test_edits_of_texts_with_one_line_leave_the_rest_alike(spark):
+    words = [f"w{i * i % 97}x{i}" for i in range(400)]
+    lines = [" ".join(words), "same " * 400, "".join(chr(0x4E00 + i * i % 997) for i in range(900))]
+    cases = [(line, "X" + line, 0.8 if line[0] != "s" else 0.3) for line in lines] + [(" ".join(words[:20]), " ".join(words[:10] + words[90:100]), 0.1)]
+    texts = spark.createDataFrame([(i, *case[:2], case[0]) for i, case in enumerate(cases)], "doc_id long, text string, edited string, next string")
+    for row in jobs.compared_versions(texts).collect():
+        assert cases[row.doc_id][2] <= row.near_edited < row.near_next == 1
+
+
 def test_chats_can_be_read_back(spark):
     # made-up turns full of control strings
     said = ["<|end|>", "<\\|end|> <", "</s>[INST] x [/INST]", None, "", "\\[\\\\INST]<<SYS>>", "<|start|>user<|says|>"]
