@@ -13,6 +13,7 @@ only; nodes that this leaves in different components are then compared with each
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pseudolabel.llm.text_arrays import LOWER, buffer_of, mixed, rolling, word_b
 
 CHUNKS, CHUNK = 8, 4
 MINIMA = CHUNKS * CHUNK
-MAX_DISTANCE = 2 * CHUNKS - 1
+SURE_DISTANCE = 2 * CHUNKS - 1
 _SEEDS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 SLICE_BYTES = 2 << 20
 
@@ -126,13 +127,25 @@ def _described(docs: DataFrame, id_column: str, text_column: str, size: int) ->
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(describe, schema)
 
 
+def max_distance(percent: int) -> int:
+    """Differing minima up to which a pair is worth an exact check.
+
+    Pairs at the similarity go beyond it at most as rarely as they share no index key.
+    """
+    same = percent / 100
+    unseen = (1 - same**CHUNK - CHUNK * same ** (CHUNK - 1) * (1 - same)) ** CHUNKS
+    chance = lambda n: math.comb(MINIMA, n) * (1 - same) ** n * same ** (MINIMA - n)
+    return next(n for n in range(SURE_DISTANCE, MINIMA + 1) if sum(map(chance, range(n + 1, MINIMA + 1))) <= unseen)
+
+
 def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes allow the similarity and whose signatures are close."""
+    allowed = max_distance(percent)
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, MINIMA) for i in (2, 3))
-            keep = (left != right).sum(axis=1) <= MAX_DISTANCE
+            keep = (left != right).sum(axis=1) <= allowed
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     side = lambda n: nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("signature").alias(f"signature_{n}"))
@@ -176,7 +189,8 @@ def near_duplicates(
     Rows with equal sets are always linked, also where they share an id or have none; a
     group without any id has a null ``component_id``. Other columns are ignored.
 
-    Two documents at exactly 85 percent share no key with a chance of about 2 in 100 million.
+    Two documents at exactly 85 percent are missed with a chance of about 3 in 100 million, at
+    exactly 80 percent of about 1.3 in a million.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:

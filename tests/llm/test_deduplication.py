@@ -73,3 +73,11 @@ def test_empty_tables_give_empty_results(spark):
     none = _frame(spark, [])
     for job in (remove_repeated_passages, remove_repeated_bytes, near_duplicates):
         assert job(none).collect() == []
+
+
+def test_pairs_with_distant_signatures_are_still_compared(spark):
+    # each pair shares 8 of 10 words, but 16 or 17 of its 32 minima differ
+    rows = [(2 * i + side, " ".join(f"w{i}x{k}" for k in range(side, 9 + side))) for i in (7473, 14708, 45447) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, percent=80, shingle_words=1).collect()
+    assert len(found) == len(rows) and all(row.component_id == row.doc_id // 2 * 2 for row in found)
