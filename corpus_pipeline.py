@@ -32,9 +32,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of every group of near duplicates.
+
+    Rows are told apart by id and text, as several may share an id or have none; of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.withColumn("_row", row)
+    copies = near_duplicates(rows.select("_row", "text"), id_column="_row").where("_row <> component_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +54,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark passages."""
     found = shared_passages(docs, read_table(spark, data_dir, "benchmark"))
-    found = found.where("n_hit > 0 and 20 * n_hit >= n_words").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(F.col("doc_id").alias("_id"), "text_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(found, same, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
