@@ -103,6 +103,12 @@ def test_main_text_of_held_out_pages(spark):
     assert [row.text for row in main_text(pages).orderBy("page_id").collect()][:3] == ["A & B\n\nOne two.\n\nThree four five.", "", ""]
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    texts = lambda page: [block.text for block in blocks(page)]
+    for drawing in ("<svg/>", '<svg viewBox="0 0 1 1" title="a>b" />', "<SVG hidden/>", "<svg><path d='M0'/>x</svg>", "<svg xmlns=http://a.org/>x</svg>"):
+        assert texts(f"<p>one {drawing}two</p><p>three</p>") == ["one two", "three"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: datetime.datetime(2024, 1, 1, hour)
     tag = lambda value, **more: {"ETag": value, **more}
