@@ -1,11 +1,10 @@
 """Removing byte strings that already occurred earlier in the corpus.
 
-Method: difference-cover sampling, as in distributed suffix sorting. Positions whose
-remainder modulo 73 lies in a perfect difference set of nine residues are sampled; for any
-two positions there is one distance below 73 at which both are sampled. Sampled strings
-are sorted and named; equal neighbours in the sorted order are repeats. Only suffixes in
-reach of a repeated name can share a long prefix, so only those are merged, sorted by their
-prefix and compared with their neighbours.
+Method: hashes of strings sampled by a difference cover. Positions whose remainder modulo 73
+lies in a perfect difference set of nine residues are sampled; for any two positions there is
+one distance below 73 at which both are sampled. So two equal long strings hold equal sampled
+strings at the same place. The hashes of all sampled strings are compared first, then the
+hashes of the whole strings around those that occur again. No suffixes are sorted.
 """
 
 from __future__ import annotations
