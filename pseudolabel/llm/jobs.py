@@ -6,6 +6,8 @@ and files to counts and digests that are easy to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
 from pseudolabel.llm.revisits import resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
 from pseudolabel.llm.storage import Scratch
+from pseudolabel.llm.vector_codes import compress_vectors
 from pseudolabel.llm.winnowing import shared_passages
 from pseudolabel.sources.tables import read_table
 
@@ -131,3 +134,13 @@ def compared_versions(texts: DataFrame) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("text_sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         near("edited").alias("near_edited"), near("next").alias("near_next"),
     )
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error and the error of all vectors with its label."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"), others=["label"])
+    listed = ",".join(str(value) for book in codebooks for value in book.reshape(-1))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256")
+    )
