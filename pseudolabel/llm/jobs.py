@@ -7,6 +7,7 @@ and files to counts and digests that are easy to compare between runs.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
 from pseudolabel.llm.revisits import resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
 from pseudolabel.llm.storage import Scratch
+from pseudolabel.llm.token_alignment import align_tokenizers
 from pseudolabel.llm.vector_codes import compress_vectors
 from pseudolabel.llm.winnowing import shared_passages
 from pseudolabel.sources.tables import read_table
@@ -144,3 +146,11 @@ def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document, and how usual these matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents")
+    found, _ = align_tokenizers(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return found.withColumnRenamed("groups", "groups_sha256")
