@@ -14,7 +14,7 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger neighbours
     to its smallest neighbour, then its smaller ones. Each component ends as a star around
     its smallest node after a number of rounds that grows with the logarithm of its size.
-    Returns ``node`` and ``root`` for every node that has an edge to another one.
+    Returns ``node`` and ``root`` for every node that can reach a smaller one.
     """
     now = scratch.stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

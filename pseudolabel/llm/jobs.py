@@ -20,6 +20,7 @@ from pseudolabel.llm.near_duplicates import near_duplicates
 from pseudolabel.llm.page_text import main_text
 from pseudolabel.llm.paragraph_sketch import as_text, differing, entries, likeness, paragraph_digests, sketch
 from pseudolabel.llm.preference_ranking import Ranking, featured, learn_ranking
+from pseudolabel.llm.prefix_tree_join import join_similar
 from pseudolabel.llm.revisits import resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
 from pseudolabel.llm.storage import Scratch
@@ -154,3 +155,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found, _ = align_tokenizers(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 percent of their three-word n-grams."""
+    return join_similar(read_table(spark, data_dir, "documents"), percent=90, shingle_words=3)
