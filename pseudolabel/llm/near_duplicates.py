@@ -4,11 +4,8 @@ Method: MinHash signatures searched with a multi-index Hamming join. A signature
 minima, cut into eight chunks of four. By the pigeonhole principle two signatures that
 differ in at most 15 minima have a chunk with at most one difference, so each chunk is
 indexed four times, each time without one of its minima: every pair within that distance
-meets under a key. Pairs that meet are confirmed on the full shingle sets.
-
-Copies never meet as pairs: documents with equal sets are one node of the graph. In a
-group of near copies every node is first compared with the group's most typical node
-only; nodes that this leaves in different components are then compared with each other.
+meets under a key. Texts that meet and have close signatures are gathered, and each gathering
+is compared on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,74 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pseudolabel.llm.components import components
+from pseudolabel.llm.linked_sets import as_nodes, close_components, exact_components, smallest_ids
+from pseudolabel.llm.shingles import set_names, shingle_sets, signatures, slices
 from pseudolabel.llm.storage import Scratch
-from pseudolabel.llm.text_arrays import LOWER, buffer_of, mixed, rolling, word_bounds, word_hashes
+from pseudolabel.llm.text_arrays import mixed
 
 CHUNKS, CHUNK = 8, 4
 MINIMA = CHUNKS * CHUNK
 SURE_DISTANCE = 2 * CHUNKS - 1
-_SEEDS = mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
-SLICE_BYTES = 2 << 20
-
-
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``SLICE_BYTES`` of text each."""
-    _, offsets = buffer_of(texts)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES)))
-        yield at, min(to, len(texts))
-        at = to
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts, and where each text's set begins.
-
-    Words are lower-cased in A-Z and split at ASCII white space. A text with fewer than
-    ``size`` words has its whole word sequence as the only shingle.
-    """
-    data, offsets = buffer_of(texts)
-    data = LOWER[data]
-    starts, ends, firsts = word_bounds(data, offsets)
-    words = word_hashes(data, starts, ends)
-    counts = np.diff(firsts)
-    sizes = np.repeat(counts, counts)
-    inside = np.arange(len(words)) - np.repeat(firsts[:-1], counts)
-    at = np.flatnonzero(inside <= sizes - size)
-    hashes = rolling(words, size, at)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    owner = np.concatenate([np.searchsorted(firsts, at, side="right") - 1, short])
-    whole = [rolling(words, int(counts[i]), firsts[i : i + 1]) + np.uint64(counts[i]) for i in short]
-    hashes = np.concatenate([hashes, *whole])
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
-
-
-def _set_names(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A 128-bit name of each set; null for an empty set."""
-    totals = [np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)]) for h in (mixed(hashes), mixed(hashes ^ _SEEDS[0]))]
-    names = np.stack([mixed(t[bounds[1:]] - t[bounds[:-1]]) for t in totals], axis=1)
-    full = np.diff(bounds) > 0
-    return pa.array([x.tobytes() if y else None for x, y in zip(names, full)], pa.binary())
-
-
-def _signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of minima for each non-empty set."""
-    heads = bounds[:-1][np.diff(bounds) > 0]
-    out = np.empty((len(heads), MINIMA), dtype=np.uint32)
-    for i, seed in enumerate(_SEEDS):
-        spread = (hashes * seed) ^ (hashes >> np.uint64(29))
-        out[:, i] = np.minimum.reduceat((spread * _SEEDS[i - 1]) >> np.uint64(32), heads)
-    return out
-
-
-def _keys(signatures: np.ndarray) -> np.ndarray:
+def _keys(minima: np.ndarray) -> np.ndarray:
     """Index keys: every chunk with each of its minima left out in turn."""
-    chunks = signatures.reshape(-1, CHUNKS, CHUNK).astype(np.uint64)
+    chunks = minima.reshape(-1, CHUNKS, CHUNK).astype(np.uint64)
     keys = np.empty((len(chunks), CHUNKS, CHUNK), dtype=np.uint64)
     for out in range(CHUNK):
         h = np.full(chunks.shape[:2], out + 1, dtype=np.uint64) + np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK)
@@ -99,32 +41,29 @@ def _keys(signatures: np.ndarray) -> np.ndarray:
     return keys.reshape(-1, MINIMA)
 
 
-def _described(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
-    """Size, name, signature and index keys of every document's shingle set."""
+def _described(texts: DataFrame, size: int) -> DataFrame:
+    """Size, name, signature and index keys of every text's shingle set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in _slices(batch.column(1)):
+            for low, high in slices(batch.column(2)):
                 part = batch.slice(low, high - low)
-                hashes, bounds = shingle_sets(part.column(1), size)
-                names = _set_names(hashes, bounds)
-                signatures = _signatures(hashes, bounds)
+                hashes, bounds = shingle_sets(part.column(2), size)
+                minima = signatures(hashes, bounds, MINIMA)
                 full = np.diff(bounds) > 0
                 lists = np.concatenate([[0], np.cumsum(full)]).astype(np.int32) * MINIMA
-                raw = np.ascontiguousarray(signatures).tobytes()
-                width = 4 * MINIMA
-                row = np.cumsum(full) - 1
+                rows = iter(minima)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0),
+                    part.column(1),
                     pa.array(np.diff(bounds), pa.int64()),
-                    names,
-                    pa.array([raw[i * width : (i + 1) * width] if f else None for i, f in zip(row, full)], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(lists), pa.array(_keys(signatures).reshape(-1).view(np.int64))),
-                ], ["id", "size", "node", "signature", "keys"])
+                    set_names(hashes, bounds),
+                    pa.array([next(rows).tobytes() if f else None for f in full], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(lists), pa.array(_keys(minima).reshape(-1).view(np.int64))),
+                ], ["id", "text_hash", "size", "node", "signature", "keys"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, size bigint, node binary, signature binary, keys array<bigint>"
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(describe, schema)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(describe, f"id {kind}, text_hash bigint, size bigint, node binary, signature binary, keys array<bigint>")
 
 
 def max_distance(percent: int) -> int:
@@ -138,43 +77,37 @@ def max_distance(percent: int) -> int:
     return next(n for n in range(SURE_DISTANCE, MINIMA + 1) if sum(map(chance, range(n + 1, MINIMA + 1))) <= unseen)
 
 
-def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose signatures are close."""
-    allowed = max_distance(percent)
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, MINIMA) for i in (2, 3))
-            keep = (left != right).sum(axis=1) <= allowed
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
-    side = lambda n: nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("signature").alias(f"signature_{n}"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    )
-    return sized.select("a", "b", "signature_a", "signature_b").mapInArrow(close, "a binary, b binary")
-
+def similar_links(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges of a forest that spans all sets linked by a Jaccard similarity of ``percent`` / 100.
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in _slices(batch.column(2)):
-                part = batch.slice(low, high - low)
-                (left, at), (right, to) = (shingle_sets(part.column(i), size) for i in (2, 3))
-                keep = []
-                for i in range(part.num_rows):
-                    a, b = left[at[i] : at[i + 1]], right[to[i] : to[i + 1]]
-                    both = np.concatenate([a, b])
-                    both.sort()
-                    shared = int((both[1:] == both[:-1]).sum())
-                    keep.append(100 * shared >= percent * (len(both) - shared))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda n: texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a binary, b binary")
+    Goes through the graph breadth first, so every set is compared only with those that no
+    earlier one reached.
+    """
+    _, grams = np.unique(hashes, return_inverse=True)
+    sizes = np.diff(bounds)
+    held = np.zeros(len(grams) + 1, dtype=bool)
+    open_sets, open_grams = np.arange(len(sizes)), grams
+    waiting: list[int] = []
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while len(open_sets):
+        fresh = not waiting
+        at = int(open_sets[0]) if fresh else waiting.pop()
+        own = grams[bounds[at] : bounds[at + 1]]
+        held[own] = True
+        sums = np.concatenate([[0], np.cumsum(held[open_grams])])
+        held[own] = False
+        ends = np.cumsum(sizes[open_sets])
+        shared = sums[ends] - sums[ends - sizes[open_sets]]
+        linked = 100 * shared >= percent * (sizes[open_sets] + sizes[at] - shared)
+        found = open_sets[linked]
+        found = found[found != at]
+        left.append(np.full(len(found), at))
+        right.append(found)
+        waiting += found.tolist()
+        if linked.any():
+            open_grams = open_grams[np.repeat(~linked, sizes[open_sets])]
+            open_sets = open_sets[~linked]
+    return np.concatenate(left), np.concatenate(right)
 
 
 def near_duplicates(
@@ -192,62 +125,12 @@ def near_duplicates(
     Two documents at exactly 85 percent are missed with a chance of about 3 in 100 million, at
     exactly 80 percent of about 1.3 in a million.
     """
-    spark = docs.sparkSession
-    with Scratch(spark) as scratch:
-        described = scratch.stored(_described(docs, id_column, text_column, shingle_words))
-        sets = described.where("node is not null")
-        nodes = sets.groupBy("node").agg(
-            F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("keys").alias("keys")
-        )
-        nodes = scratch.stored(nodes)
-        entries = nodes.select("node", F.explode("keys").alias("key"))
-        shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        entries = scratch.stored(entries.join(shared, "key"))
-
-        # the node whose minima most others share stands in the middle of its group
-        typical = entries.groupBy("node").agg(F.sum("n").alias("weight"))
-        middle = entries.join(typical, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
-        first = entries.join(middle, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-
-        def linked(pairs: DataFrame) -> DataFrame:
-            pairs = scratch.stored(_near(pairs, nodes, percent))
-            wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-            wanted = wanted.join(nodes.select("node", "id"), "node")
-            # several rows may carry the id; only a text with the node's own set counts
-            own = sets.select("node", "id").groupBy("node", "id").count().select("node", "id")
-            texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-            texts = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("node", "text")
-            texts = scratch.stored(_with_own_set(texts, shingle_words).dropDuplicates(["node"]))
-            return scratch.stored(_confirmed(pairs, texts, percent, shingle_words))
-
-        links = linked(first)
-        roots = scratch.stored(components(links, scratch))
-        placed = entries.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-        placed = scratch.stored(placed.join(open_keys, "key"))
-        other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-        second = placed.withColumnRenamed("node", "a").join(other, "key").where("root < other").select("a", "b").distinct()
-        second = second.join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-        roots = components(links.unionByName(linked(second)), scratch)
-
-        root_of = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
-        smallest = root_of.groupBy("root").agg(F.min("id").alias("component_id"))
-        member = root_of.select("node", "root").join(smallest, "root").select("node", "component_id")
-        result = described.select("id", "size", "node").join(member, "node", "left")
-        return scratch.stored(result.select(
-            F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
-            F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        ), keep=True)
-
-
-def _with_own_set(texts: DataFrame, size: int) -> DataFrame:
-    """Rows whose text has the set that ``node`` names."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in _slices(batch.column(1)):
-                part = batch.slice(low, high - low)
-                names = _set_names(*shingle_sets(part.column(1), size))
-                yield part.filter(pa.array([x == y for x, y in zip(names.to_pylist(), part.column(0).to_pylist())], pa.bool_()))
-
-    return texts.mapInArrow(check, "node binary, text string")
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).cast("string").alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        described = scratch.stored(_described(texts, shingle_words))
+        nodes = scratch.stored(as_nodes(described))
+        close = close_components(nodes, max_distance(percent), percent, scratch)
+        placed = close.join(nodes.select("node", "size", "id", "text_hash"), "node")
+        roots = exact_components(placed, texts, shingle_words, lambda hashes, bounds: similar_links(hashes, bounds, percent), scratch)
+        found = scratch.stored(smallest_ids(described, nodes, roots), keep=True)
+    return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")
