@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from pseudolabel.llm.storage import Scratch
 from pseudolabel.llm.text_arrays import LOWER, buffer_of, word_bounds, word_hashes
 
 SLICE_BYTES = 4 << 20
@@ -98,6 +99,11 @@ def featured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return kept.mapInArrow(describe, schema)
 
 
+def weighted(features: Column, weights: tuple[float, ...]) -> Column:
+    """Sum of the features times their weights."""
+    return F.aggregate(F.zip_with(features, F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+
+
 @dataclass(frozen=True)
 class Ranking:
     """Weights of the features and the score that parts good documents from bad ones."""
@@ -108,44 +114,47 @@ class Ranking:
 
     def score(self, features: Column) -> Column:
         """Between 0 and 1; at least 0.5 for documents that rank above the cut."""
-        total = F.aggregate(
-            F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b
-        )
+        total = weighted(features, self.weights)
         return 1 / (1 + F.exp(F.greatest(F.least((F.lit(self.cut) - total) / self.scale, F.lit(500.0)), F.lit(-500.0))))
 
 
+def preference_pairs(known: DataFrame, partners: int, seed: int) -> DataFrame:
+    """Pair each bad row with ``partners`` good ones: the difference of their features and who wins.
+
+    Every other pair is told the other way round. ``known`` has ``label``, ``features`` and a hash
+    named ``order``, and holds a bounded sample.
+    """
+    numbered = Window.partitionBy("label").orderBy("order", "features")
+    good = known.where("label = 1").select((F.row_number().over(numbered) - 1).alias("number"), F.col("features").alias("good"))
+    size = good.agg(F.count("*")).first()[0]
+    bad = known.where("label = 0").select("order", F.col("features").alias("bad"), F.explode(F.sequence(F.lit(1), F.lit(partners))).alias("partner"))
+    bad = bad.withColumn("number", F.pmod(F.xxhash64("order", "partner", F.lit(seed)), F.lit(size)).cast("int"))
+    wins = F.col("partner") % 2
+    sign = 2 * wins - 1
+    return bad.join(good, "number").select(wins.cast("double").alias("wins"), F.zip_with("good", "bad", lambda g, b: (g - b) * sign).alias("difference"))
+
+
 def learn_ranking(labelled: DataFrame, most_rows: int = 20_000, partners: int = 8, regularisation: float = 1e-4, seed: int = 0) -> Ranking:
     """Learn from rows with ``features`` and ``label`` (1 good, 0 bad; others are ignored).
 
-    At most about ``most_rows`` rows of each label are used, chosen by a hash of their
-    features. Each bad document is paired with ``partners`` good ones. Without rows of both
+    At most about ``most_rows`` rows of each label are used for the weights, chosen by a hash of
+    their features. Each bad document is paired with ``partners`` good ones. The cut is the quantile
+    of all labelled scores that leaves as many below it as there are bad rows. Without rows of both
     labels nothing can be learned, and every document scores as the label seen (1 if none).
     """
-    known = labelled.where("label in (0, 1)").select("label", "features", F.xxhash64(F.lit(seed), "features").alias("order"))
-    counts = dict(known.groupBy("label").count().collect())
-    if not (counts.get(0) and counts.get(1)):
-        return Ranking((0.0,) * FEATURES, 1.0 if counts.get(0) else -1.0, 1.0)
-    chance = F.when(F.col("label") == 0, most_rows / counts[0]).otherwise(most_rows / counts[1])
-    known = known.where(F.pmod("order", F.lit(1_000_000)) < chance * 1_000_000)
-    rows = known.select("label", "order", "features").toPandas()  # bounded by most_rows of each label
-    rows = rows.sort_values("order", kind="stable")
-    good, bad = (np.stack(rows.features[rows.label == label].to_numpy()) for label in (1, 0))
-    draw = np.random.default_rng(seed)
-    first = np.repeat(np.arange(len(bad)), partners)
-    pairs = good[draw.integers(0, len(good), len(first))] - bad[first]
-    pairs[::2] *= -1  # half of the pairs are told the other way round
-    wins = np.ones(len(pairs))
-    wins[::2] = 0
-    table = pa.table({"wins": wins, "difference": pa.array(list(pairs), pa.list_(pa.float64()))})
-    frame = labelled.sparkSession.createDataFrame(table)
-    model = LogisticRegression(featuresCol="x", labelCol="wins", fitIntercept=False, standardization=True, regParam=regularisation, maxIter=200).fit(
-        frame.select("wins", array_to_vector("difference").alias("x"))
-    )
-    weights = model.coefficients.toArray()
-    low, high = np.sort(bad @ weights), np.sort(good @ weights)
-    # labels keep their true shares: each row stands for as many as were left out
-    scores = np.concatenate([low, high])
-    stands = np.concatenate([np.full(len(low), counts[0] / len(low)), np.full(len(high), counts[1] / len(high))])
-    order = np.argsort(scores)
-    at = min(int(np.searchsorted(np.cumsum(stands[order]), counts[0])), len(scores) - 2)
-    return Ranking(tuple(map(float, weights)), float(scores[order][at : at + 2].mean()), float(max(scores.std(), 1e-9)) / 4)
+    with Scratch(labelled.sparkSession) as scratch:
+        known = labelled.where("label in (0, 1)").select("label", "features", F.xxhash64(F.lit(seed), "features").alias("order"))
+        known = scratch.stored(known)
+        counts = dict(known.groupBy("label").count().collect())
+        if not (counts.get(0) and counts.get(1)):
+            return Ranking((0.0,) * FEATURES, 1.0 if counts.get(0) else -1.0, 1.0)
+        chance = F.when(F.col("label") == 0, most_rows / counts[0]).otherwise(most_rows / counts[1])
+        sample = known.where(F.pmod("order", F.lit(1_000_000)) < chance * 1_000_000)
+        pairs = scratch.stored(preference_pairs(sample, partners, seed).select("wins", array_to_vector("difference").alias("x")))
+        model = LogisticRegression(featuresCol="x", labelCol="wins", fitIntercept=False, standardization=True, regParam=regularisation, maxIter=200).fit(pairs)
+        weights = tuple(map(float, model.coefficients))
+        scores = scratch.stored(known.select(weighted(F.col("features"), weights).alias("score")))
+        below = counts[0] / (counts[0] + counts[1])
+        low, spread = scores.agg(F.percentile_approx("score", below, 1_000_000), F.stddev_pop("score")).first()
+        high = scores.where(F.col("score") > low).agg(F.min("score")).first()[0]
+        return Ranking(weights, (low + (low if high is None else high)) / 2, max(spread, 1e-9) / 4)
