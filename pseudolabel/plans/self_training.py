@@ -258,7 +258,8 @@ def self_train(
         flagged = live.join(
             flagged.select(*keys, "sample_id", "pred_label", "pred_index", "confidence", "is_new"),
             keys + ["sample_id"],
-        )
+            "left",
+        ).withColumn("is_new", F.coalesce("is_new", F.lit(False)))  # rows without a model stay pooled
         flagged = store.keep(flagged, "scored", rnd)
         counts = {
             _key_tuple(r, keys): (r["added"], r["kept"])

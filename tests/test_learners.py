@@ -54,3 +54,11 @@ def test_a_comment_may_hold_any_line_break(spark):
     )
     lines = spark.createDataFrame([(1, "d/a.svm", 1, "1 1:2 # a b\rc")], "line_id long, file_name string, line_no int, line string")
     assert validate_lines(lines, datasets).where("reason is null").count() == 1
+
+
+def test_rows_of_a_dataset_with_one_class_stay_pooled(spark):
+    given, pool, datasets, dictionary = _tables(spark)
+    pool = pool.union(spark.createDataFrame([("single", 200 + i, [0], [1.0]) for i in range(3)], pool.schema))
+    found = self_train(MlLearner(classifier("decisiontree", seed=1), dictionary, datasets), given, pool, threshold=0.5)
+    assert found.table().where("dataset = 'single' and origin = 'pool'").count() == 3
+    assert found.history.where("dataset = 'single'").orderBy("round").select("pool").collect()[-1][0] == 3
