@@ -10,6 +10,8 @@ import random
 
 # Parts that stand around or inside an article, as (opening tag, kind of text).
 OTHER = (
+    # elements that never hold main text by themselves, whatever stands in them
+    *[(tag, "prose") for tag in ("aside", "form", "footer", "nav")] * 5,
     ("nav", "links"), ("nav class=menu", "links"), ("div class=navbar", "links"), ("ul id=menu", "links"), ("div class=breadcrumb", "links"), ("div role=navigation", "links"),
     ("header", "short"), ("div class=header", "short"), ("div id=masthead", "short"), ("header class=site-header", "links"), ("div role=banner", "short"),
     ("footer", "notice"), ("div class=footer", "notice"), ("div id=footer", "links"), ("div role=contentinfo", "notice"), ("div class=copyright", "notice"),
@@ -23,6 +25,8 @@ OTHER = (
 MAIN = (
     "article", "article class=post", "main", "div class=content", "div id=content", "div class=article", "div class=article-body", "div class=entry-content",
     "div class=post", "div class=story", "section class=text", "div role=main", "div id=main", "div",
+    # articles whose other hints name their looks
+    "article class=post banner-top", "div class=post banner-top", "article class=story promo", "div class=article ad-free", "article class=entry notice-bar",
 )
 
 
@@ -62,7 +66,7 @@ def _page(draw: random.Random) -> str:
 
     title = draw.choice(["<h1>{}</h1>", "<h1>{}</h1>", "<header><h1>{}</h1></header>", ""]).format(words(1, 12))
     parts = [prose() for _ in range(draw.choice([1, 2, 4, 8, 16]))]
-    for _ in range(draw.choice([0, 0, 1, 2])):  # parts that stand inside the article
+    for _ in range(draw.choice([0, 1, 2, 3])):  # parts that stand inside the article
         parts.insert(draw.randint(0, len(parts)), other(*draw.choice(OTHER)))
     around = lambda most: "".join(other(*draw.choice(OTHER)) for _ in range(draw.randint(0, most)))
     article = wrapped(draw.choice(MAIN), title + "".join(parts), "main")

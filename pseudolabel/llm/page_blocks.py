@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 _TOKEN = re.compile(
@@ -11,7 +12,8 @@ _TOKEN = re.compile(
     # an svg tag that closes itself; a slash that ends a bare attribute value belongs to the value
     r"|<svg(?=[\s/])(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+(?=[\s>])))*/>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?/][^>]*>",
+    # quotes are paired once and never tried another way; a tag whose quotes don't pair ends at the next bracket
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*)(?=>)|[^>]*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -24,10 +26,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text inside one element; ``path`` holds the hints of its ancestors, outermost first."""
+    """A run of text; ``inner`` holds the hints of its element, ``around`` those of all elements around it too."""
 
     text: str
-    path: tuple[tuple[str, ...], ...]
+    around: frozenset[str]
+    inner: tuple[str, ...]
     linked: int
     label: str
 
@@ -37,10 +40,11 @@ def blocks(page: str) -> list[Block]:
 
     Scripts, styles, comments and other elements that hold no running text are left out. Character
     references are decoded and white space becomes one blank. Elements that are never closed
-    end with the element around them.
+    end with the element around them. A tag that the end of the page cuts off is left out.
     """
     out: list[Block] = []
-    open_: list[tuple[str, tuple[str, ...], str]] = [("", (), "")]
+    open_: list[tuple[str, tuple[str, ...], frozenset[str], str]] = [("", (), frozenset(), "")]
+    names: Counter[str] = Counter()
     pieces: list[str] = []
     linked = 0
 
@@ -49,13 +53,14 @@ def blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                out.append(Block(text, tuple(hints for _, hints, _ in open_ if hints), linked, open_[-1][2]))
+                _, inner, around, label = open_[-1]
+                out.append(Block(text, around, inner, linked, label))
             pieces.clear()
         linked = 0
 
     at = 0
     links = 0
-    for found in _TOKEN.finditer(page):
+    for found in _TOKEN.finditer(page + ">"):  # so that every tag has an end
         if found.start() > at:
             pieces.append(page[at : found.start()])
             if links:
@@ -73,21 +78,23 @@ def blocks(page: str) -> list[Block]:
         flush()
         links = 0
         if found[2]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth][0] == name:
-                    del open_[depth:]
+            while names[name]:
+                ended = open_.pop()[0]
+                names[ended] -= 1
+                if ended == name:
                     break
         elif name not in EMPTY:
             if open_[-1][0] == name and name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                open_.pop()
-            hints, label = [name], open_[-1][2]
+                names[open_.pop()[0]] -= 1
+            hints, (_, _, around, label) = [name], open_[-1]
             if found[4]:
                 for value in _HINT.findall(found[4]):
                     hints += _WORD.findall("".join(value).lower())
                 if mark := _LABEL.search(found[4]):
                     label = mark[1]
             if not found[4].endswith("/"):
-                open_.append((name, tuple(hints), label))
+                open_.append((name, tuple(hints), around if around.issuperset(hints) else around.union(hints), label))
+                names[name] += 1
     if at < len(page):
         pieces.append(page[at:])
     flush()

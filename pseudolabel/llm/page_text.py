@@ -22,9 +22,7 @@ from pseudolabel.llm.page_blocks import Block, blocks
 
 def block_features(block: Block) -> list[str]:
     """Names of the features that a block has."""
-    found = {f"in {hint}" for hints in block.path for hint in hints}
-    if block.path:
-        found |= {f"directly in {hint}" for hint in block.path[-1]}
+    found = {f"in {hint}" for hint in block.around} | {f"directly in {hint}" for hint in block.inner}
     size = len(block.text)
     found.add(f"size {min(size.bit_length(), 9)}")
     if size and 2 * block.linked > size:

@@ -1,6 +1,7 @@
 import datetime
 import os
 import sys
+import time
 
 sys.path.insert(0, os.path.dirname(__file__))
 
@@ -129,3 +130,24 @@ def test_quality_of_held_out_documents(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     graded = jobs.ranked_quality(spark, small_dir).join(labels, "doc_id").where("held_out")
     assert graded.where("predicted = quality").count() >= 0.9 * graded.count() > 0
+
+
+def test_pages_cut_off_or_nested_deeply_are_read_in_linear_time():
+    began = time.monotonic()
+    attributes = " ".join(f"a{i}=\"it's {i}\"" for i in range(100))
+    assert [block.text for block in blocks(f"<p>one</p><a {attributes}")] == ["one"]
+    assert [block.text for block in blocks("<p>a < b</p>5 > 4")] == ["a < b", "5 > 4"]
+    assert [block.text for block in blocks("<p title=\"it's>one</p>")] == ["one"]
+    assert len(default_field().is_main(blocks("<div>a" * 50_000 + "</p>" * 50_000))) == 50_000
+    assert time.monotonic() - began < 30
+
+
+def test_prose_outside_the_article_goes():
+    prose = "<p>A whole sentence about many other things stands here.</p>"
+    other = "<p>Please fill in all of this form now.</p>"
+    for page in (
+        f"<main><article>{prose * 2}</article><aside>{other}</aside></main>", f"<article>{prose * 2}<footer>{other}</footer></article>",
+        f"<article>{prose * 2}</article><form>{other}</form>", f'<article class="post banner-top">{prose * 2}</article>',
+    ):
+        found = blocks(page)
+        assert [block.text for block, keep in zip(found, default_field().is_main(found)) if keep] == [prose[3:-4]] * 2
