@@ -49,6 +49,7 @@ def remove_repeated_bytes(
         probe=lambda place: sampled[place % PERIOD],
         block=lambda place: np.ones(len(place), dtype=bool),
         within_text=True,
+        stretches=True,
     )
 
     def finish(rows: pa.Table, letters: Letters, removed: np.ndarray) -> pa.Table:
