@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pseudolabel.llm.columns import let
 
 # Words end after any character that is no letter; characters of scripts without blanks are words of their own.
-WORD_END = r"(?<=[^a-zA-Z\x{AA}-\x{DFF}])"
+_LETTER = r"a-zA-Z\x{AA}-\x{DFF}"
+PIECE = rf"[{_LETTER}]*+[^{_LETTER}]|[{_LETTER}]++"
 ENDING = 32  # one word in so many ends a stretch
 WORD = r"(?:[^ \n]{1,64}+ *+| ++)"
 PASSAGE = rf"((?<![^\n]){WORD}{{1,4}}+|{WORD}{{1,16}}+)"
 SMALL = 4  # cells in each of the three tables of a fingerprint
-GROUP_DIGESTS = 12
+GROUP_DIGESTS = 8
 WIDTHS = (8, 16, 64)
 ROUNDS = 24
 _ENTRIES = "array<struct<n:int,key:bigint>>"
@@ -39,7 +40,7 @@ def paragraph_digests(text: Column) -> Column:
     passage, so short texts have several too, and up to 16 words each further one. Runs of over 64
     characters without a blank count as several words.
     """
-    words = F.split(F.coalesce(text, F.lit("")), WORD_END)
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), 0)
     ends = lambda word: F.xxhash64(word).bitwiseAND(F.lit(ENDING - 1)) == 0
     lines = F.array_join(F.transform(words, lambda w: F.when(ends(w), F.concat(w, F.lit("\n"))).otherwise(w)), "")
     return F.array_distinct(F.transform(F.regexp_extract_all(lines, F.lit(PASSAGE), 1), lambda p: F.xxhash64(p)))
@@ -74,21 +75,22 @@ def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["n"].cast("string"), F.hex(c["key"]), F.hex(c["check"]))), ",")
 
 
-def recovered(ours: Column, theirs: Column, width: int = SMALL) -> Column:
-    """Digests that only one of two sketches holds (``n`` 1: ours, -1: theirs); null if peeling gets stuck."""
+def _less(ours: Column, theirs: Column) -> Column:
+    """Cells of one sketch minus those of another."""
+    return F.zip_with(ours, theirs, lambda a, b: F.struct(
+        (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
+    ))
 
-    def less(ours: Column, theirs: Column) -> Column:
-        return F.zip_with(ours, theirs, lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
-        ))
 
-    state = F.struct(less(ours, theirs).alias("cells"), F.array().cast(_ENTRIES).alias("found"), F.lit(True).alias("open"))
+def peeled(cells: Column, width: int = SMALL) -> Column:
+    """Entries that the difference of two sketches holds; null if peeling gets stuck."""
+    state = F.struct(cells.alias("cells"), F.array().cast(_ENTRIES).alias("found"), F.lit(True).alias("open"))
 
     def peel(s: Column, _: Column) -> Column:
         single = F.filter(s["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
         single = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
         freed = lambda ready: F.when(
-            F.size(ready) > 0, F.struct(less(s["cells"], sketch(ready, width)).alias("cells"), F.concat(s["found"], ready).alias("found"), F.lit(True).alias("open"))
+            F.size(ready) > 0, F.struct(_less(s["cells"], sketch(ready, width)).alias("cells"), F.concat(s["found"], ready).alias("found"), F.lit(True).alias("open"))
         ).otherwise(F.struct(s["cells"], s["found"], F.lit(False).alias("open")))
         return F.when(s["open"], let(single, freed)).otherwise(s)
 
@@ -96,31 +98,36 @@ def recovered(ours: Column, theirs: Column, width: int = SMALL) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state, peel, lambda s: F.when(~left(s), s["found"]))
 
 
+def recovered(ours: Column, theirs: Column, width: int = SMALL) -> Column:
+    """Digests that only one of two sketches holds (``n`` 1: ours, -1: theirs); null if peeling gets stuck."""
+    return peeled(_less(ours, theirs), width)
+
+
 def differing(ours: Column, theirs: Column, our_sketch: Column, their_sketch: Column) -> Column:
     """Digests that only one of two lists holds, recovered from sketches that grow until it works.
 
-    The small sketches of both texts are tried first, then groups of digests with larger ones. If
-    even the largest get stuck, which takes digests that share all their cells at every size, the
-    group's lists themselves are compared.
+    The small sketches of both texts are tried first, then groups of digests with larger ones. A
+    group's digests enter one sketch, ours with 1 and theirs with -1, which equals subtracting two.
+    If even the largest get stuck, which takes digests that share all their cells at every size,
+    the group's lists themselves are compared.
     """
-    # groups are dealt in two steps of about as many parts, so no step reads all digests once per group
-    parts = F.ceil(F.sqrt((F.size(ours) + F.size(theirs)) / GROUP_DIGESTS)).cast("int")
-    every = F.sequence(F.lit(0), parts - 1)
 
-    def dealt(ours: Column, theirs: Column, shift: int, part: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftright(d, shift), parts) == part)
-        return F.struct(own(ours).alias("ours"), own(theirs).alias("theirs"))
+    def retried(held: Column) -> Column:
+        own = lambda n: F.transform(F.filter(held, lambda e: e["n"] == n), lambda e: e["key"])
+        lists = F.concat(entries(F.array_except(own(1), own(-1))), entries(F.array_except(own(-1), own(1)), -1))
+        return F.coalesce(*[peeled(sketch(held, width), width) for width in WIDTHS], lists)
 
-    def retried(both: Column) -> Column:
-        a, b = both["ours"], both["theirs"]
-        tries = [recovered(sketch(entries(a), width), sketch(entries(b), width), width) for width in WIDTHS]
-        return F.coalesce(*tries, F.concat(entries(F.array_except(a, b)), entries(F.array_except(b, a), -1)))
+    def grouped(held: Column, parts: Column) -> Column:
+        # groups are dealt in two steps of about as many parts, so no step reads all digests once per group
+        every = F.sequence(F.lit(0), parts - 1)
+        dealt = lambda held, shift, part: F.filter(held, lambda e: F.pmod(F.shiftright(e["key"], shift), parts) == part)
+        of_part = lambda held: F.flatten(F.transform(every, lambda group: let(dealt(held, 54, group), retried)))
+        return F.flatten(F.transform(every, lambda part: let(dealt(held, 44, part), of_part)))
 
-    def of_part(part: Column) -> Column:
-        groups = lambda both: F.flatten(F.transform(every, lambda group: let(dealt(both["ours"], both["theirs"], 54, group), retried)))
-        return let(dealt(ours, theirs, 44, part), groups)
+    def in_groups(held: Column) -> Column:
+        return let(F.ceil(F.sqrt(F.size(held) / GROUP_DIGESTS)).cast("int"), lambda parts: grouped(held, parts))
 
-    return F.coalesce(recovered(our_sketch, their_sketch), F.flatten(F.transform(every, of_part)))
+    return F.coalesce(recovered(our_sketch, their_sketch), let(F.concat(entries(ours), entries(theirs, -1)), in_groups))
 
 
 def likeness(ours: Column, theirs: Column, difference: Column) -> Column:
