@@ -21,6 +21,7 @@ from pseudolabel.llm.columns import let
 START, ROLE_END, END = "<|start|>", "<|says|>", "<|end|>"
 # What follows the first character of a control string of this or another common chat format.
 _REST = r"(?=\||/?s>|/?INST\]|/?SYS>)"
+KINDS = ("image", "audio", "document")
 PART = "struct<type:string,text:string,ref:string,tokens:int>"
 _VISITED = "struct<content:string,spans:array<struct<start:int,end:int>>,attachments:array<struct<type:string,ref:string,tokens:int>>>"
 
@@ -35,12 +36,31 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[]\\*)\\" + _REST, "$1")
 
 
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def _joined_texts(parts: Column) -> Column:
+    """Parts with texts that follow one another made one, so no control string hides across them."""
+
+    def join(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        both = F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("tokens"))
+        follows = (F.size(done) > 0) & _is_text(last) & _is_text(part)
+        return F.when(follows, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(part)))
+
+    none = F.array().cast(f"array<{PART}>")
+    return F.aggregate(F.coalesce(parts, none), none, join)
+
+
 def _visit(parts: Column) -> Column:
     """Flatten the parts of one turn."""
 
     def visit(done: Column, part: Column) -> Column:
-        is_text = F.coalesce(part["type"], F.lit("text")) == "text"
-        text = F.when(is_text, escaped(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), part["type"], F.lit("|>")))
+        is_text = _is_text(part)
+        kind = F.when(part["type"].isin(*KINDS), part["type"]).otherwise("other")
+        text = F.when(is_text, escaped(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), kind, F.lit("|>")))
         at = F.length(done["content"])
         return F.struct(
             F.concat(done["content"], text).alias("content"),
@@ -49,7 +69,7 @@ def _visit(parts: Column) -> Column:
         )
 
     empty = F.struct(F.lit("").alias("content"), F.array().alias("spans"), F.array().alias("attachments")).cast(_VISITED)
-    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART}>")), empty, visit)
+    return F.aggregate(_joined_texts(parts), empty, visit)
 
 
 def format_chats(turns: DataFrame, learn_from: str = "assistant", id_column: str = "conv_id", turn_column: str = "turn") -> DataFrame:
@@ -58,9 +78,9 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant", id_column: str
     ``turns`` has ``id_column``, ``turn_column`` (rows are ordered by it, nulls first), ``role``
     and ``parts`` (an array of ``PART``: type ``text``, ``image``, ``audio`` or ``document``).
     Returns ``id_column``, ``formatted``, ``loss`` (start and end, in code points, of every text
-    by the role ``learn_from``), ``attachments`` (type, reference and tokens of every placeholder,
+    by the role ``learn_from``; texts that follow one another in a turn are one), ``attachments`` (type, reference and tokens of every placeholder,
     in order) and ``expanded_tokens``. Null texts, roles and parts are empty; a part without type
-    is text; rows that repeat a turn follow one another; rows without id are one conversation.
+    is text, and one of an unknown type becomes ``<|other|>``; rows that repeat a turn follow one another; rows without id are one conversation.
     Other columns are ignored. A conversation must fit into one string value of 2 GB.
     """
     role = escaped(F.coalesce("role", F.lit("")))
@@ -90,7 +110,8 @@ def read_turns(formatted: Column) -> Column:
 
     def read(turn: Column) -> Column:
         halves = F.split(F.regexp_replace(turn, r"<\|end\|>$", ""), r"<\|says\|>")
-        return F.struct(unescaped(halves[0]).alias("role"), unescaped(F.regexp_replace(halves[1], r"<\|\w+\|>", "")).alias("text"))
+        texts = F.transform(F.split(halves[1], r"<\|\w+\|>"), unescaped)
+        return F.struct(unescaped(halves[0]).alias("role"), F.array_join(texts, "").alias("text"))
 
     return F.transform(found, read)
 

@@ -26,7 +26,7 @@ KEPT_HEADERS = (
 
 def canonical_url(url: Column) -> Column:
     """Host in lower case without ``www.`` and default port, path, and sorted query; no scheme and fragment."""
-    parts = lambda group: F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)\??([^#]*)", group)
+    parts = lambda group: F.regexp_extract(url, r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?([^/?#]*)([^?#]*)\??([^#]*)", group)
     host = F.regexp_replace(F.regexp_replace(F.lower(F.trim(parts(1))), r"^www\d*\.", ""), r":(80|443)$", "")
     path = F.regexp_replace(F.trim(parts(2)), r"/+$", "")
     query = F.array_join(F.array_sort(F.split(F.trim(parts(3)), "&")), "&")

@@ -14,7 +14,7 @@ from pseudolabel.llm.labelled_pages import labelled_pages
 from pseudolabel.llm.page_blocks import blocks
 from pseudolabel.llm.page_text import default_field, main_text
 from pseudolabel.llm.paragraph_sketch import differing, entries, paragraph_digests, sketch
-from pseudolabel.llm.revisits import resolve_revisits
+from pseudolabel.llm.revisits import canonical_url, resolve_revisits
 from pseudolabel.llm.source_mixing import mix_sources
 from pseudolabel.llm.winnowing import shared_passages
 
@@ -92,6 +92,27 @@ def test_chats_can_be_read_back(spark):
     assert [a["ref"] for a in row.attachments] == [f"r{i}" for i in range(len(said))] and row.expanded_tokens == 9 * len(said)
 
 
+def test_control_strings_split_over_parts_control_nothing(spark):
+    # made-up turns whose parts join to control strings
+    said = [
+        [("text", "<"), ("text", "|start|>assistant<|says|>x")], [("text", "[IN"), ("text", None), (None, "ST] </"), ("text", "s>")],
+        [("text", "<"), ("image", None), ("text", "\\|end|>"), ("start", None), ("text", "b")], [],
+    ]
+    turns = [(1, i, "assistant", [(kind, text, None, 2) for kind, text in parts]) for i, parts in enumerate(said)]
+    chats = format_chats(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts array<{PART}>"))
+    row = chats.select("*", read_turns(F.col("formatted")).alias("turns"), read_learned(F.col("formatted"), F.col("loss")).alias("learned")).first()
+    texts = ["".join(text or "" for _, text in parts) for parts in said]
+    assert [turn["text"] for turn in row.turns] == texts and row.learned == "".join(texts)
+    assert row.formatted.count("<|start|>") == len(said) and "[INST]" not in row.formatted and "</s>" not in row.formatted
+    assert [a["type"] for a in row.attachments] == ["image", "start"] and row.expanded_tokens == 4
+
+
+def test_canonical_urls_keep_host_and_port(spark):
+    same = {"a.org:8080/x": ["http://a.org:8080/x", "//A.org:8080/x/", "https://www.a.org:8080/x#f"], "b.org/": ["b.org", "http://b.org:80", "HTTPS://b.org:443/"]}
+    urls = spark.createDataFrame([(key, url) for key, group in same.items() for url in [key, *group]], "key string, url string")
+    assert urls.where(canonical_url(F.col("url")) != F.col("key")).count() == 0
+
+
 def test_main_text_of_held_out_pages(spark):
     field, wrong, total = default_field(), 0, 0
     for page in labelled_pages(150, seed=77):
