@@ -58,7 +58,7 @@ def suspect_labels(spark: SparkSession, data_dir: str, threshold: float = TRUST)
     The labelled samples of each dataset fall into five folds by id. All folds are judged at once,
     each by a model of the other four; a fold is left out if those hold fewer than two classes.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir).kept()
     keys = ["dataset", "fold"]
     rows = session.cut(inp.labelled.withColumn("fold", F.pmod("sample_id", F.lit(FOLDS).cast("bigint"))))
     every = F.sequence(F.lit(0).cast("bigint"), F.lit(FOLDS - 1).cast("bigint"))

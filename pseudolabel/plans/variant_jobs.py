@@ -42,7 +42,7 @@ def hidden_label_sets(inp: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def _hidden_label_run(inp: Inputs, threshold: float, removal: str):
-    seed, pool = hidden_label_sets(inp)
+    seed, pool = hidden_label_sets(inp.kept())
     dictionary = session.cut(label_index(seed))
     eligible = bounded(multi_class_keys(dictionary))
     seed = seed.join(eligible, KEYS, "left_semi")
@@ -63,8 +63,8 @@ def self_train_leaky(spark: SparkSession, data_dir: str) -> DataFrame:
     is a bag that can count one row many times.
     """
     res, _ = _hidden_label_run(Inputs(spark, data_dir), 0.95, "label_features")
-    rounds = spark.createDataFrame(
-        [(k[0], int(r)) for k, r in res.rounds.items()], "dataset string, rounds int"
+    rounds = session.small_table(
+        spark, [(k[0], int(r)) for k, r in res.rounds.items()], "dataset string, rounds int"
     )
     given = res.given.groupBy("dataset").agg(F.count(F.lit(1)).alias("_g"))
     added = res.added.groupBy("dataset").agg(
@@ -168,8 +168,8 @@ def supervised_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     added = res.added.groupBy("dataset").agg(F.count(F.lit(1)).alias("_a"))
     sizes = res.history.filter(F.col("round") == 0).select("dataset", F.col("labelled").alias("_l"))
-    rounds = spark.createDataFrame(
-        [(k[0], int(r)) for k, r in res.rounds.items()], "dataset string, rounds int"
+    rounds = session.small_table(
+        spark, [(k[0], int(r)) for k, r in res.rounds.items()], "dataset string, rounds int"
     )
     return (
         rounds.join(sizes, KEYS)
