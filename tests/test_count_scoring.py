@@ -31,6 +31,17 @@ def test_arrays_and_joins_give_equal_scores(spark, monkeypatch):
     assert looked_up == sorted(map(str, learner.scores(model, pool).collect()))
 
 
+def test_a_small_model_grows_without_writing_tables(spark, monkeypatch):
+    learner, given, pool = _learner(spark)
+    early, late = given.where("sample_id % 4 > 0"), given.where("sample_id % 4 = 0")
+    whole = sorted(map(str, learner.scores(learner.fit(given), pool).collect()))
+    written = []
+    monkeypatch.setattr(C.session, "cut", lambda df: written.append(df) or df)
+    grown = learner.grow(learner.fit(early), late)
+    assert sorted(map(str, learner.scores(grown, pool).collect())) == whole
+    assert not written
+
+
 def test_scoring_neither_shuffles_nor_joins_rows_by_id(spark):
     learner, given, pool = _learner(spark)
     plan = learner.with_top_class(learner.fit(given), pool)._jdf.queryExecution().executedPlan().toString()
