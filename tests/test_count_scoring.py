@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from pseudolabel import session
 from pseudolabel.operators import count_learner as C
 from pseudolabel.plans.co_training import cross_removal_cotrain
 from pseudolabel.plans.self_training import self_train
@@ -87,3 +88,13 @@ def test_self_training_takes_learners_that_only_predict(spark):
     pool = spark.createDataFrame([("d", 2, None, [0], [0.9]), ("d", 3, None, [0], [0.2])], ROWS).drop("label")
     table = {row.sample_id: (row.label, row.origin) for row in self_train(_Sure(1.0), given, pool, threshold=0.5).table().collect()}
     assert table == {1: (0.0, "given"), 2: (1.0, "pseudo"), 3: (None, "pool")}
+
+
+def test_a_stored_pool_is_not_written_again(spark, monkeypatch):
+    learner, given, pool = _learner(spark)
+    plain = self_train(learner, given, pool, threshold=0.5)
+    written, cut = [], session.cut
+    monkeypatch.setattr(session, "cut", lambda df: written.append(df) or cut(df))
+    found = self_train(learner, given, pool, threshold=0.5, copy_pool=False)
+    assert len(written) == max(found.rounds.values())  # one table a round
+    assert sorted(map(str, found.table().collect())) == sorted(map(str, plain.table().collect()))
