@@ -22,3 +22,15 @@ def test_entries_become_rows_in_compiled_code(spark):
     assert sorted(map(tuple, outer.collect())) == [(2, None, None), (3, None, None)]
     # functions that take a lambda are interpreted entry by entry
     assert "lambda" not in long._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_are_read_by_position_without_a_map_for_each_position(spark):
+    rows = spark.createDataFrame([(1, [0, 3, 6], [1.0, 2.0, 3.0]), (2, [], []), (3, None, None), (4, [2], [5.0])], ROWS)
+    idx, val = F.col("feat_idx"), F.col("feat_val")
+    listed = V.select_positions(idx, val, F.array(*map(F.lit, [3, 0, 5, 3])))
+    found = rows.select("id", V.dense_array(idx, val, 5).alias("dense"), V.entry_indices(listed).alias("at"), V.entry_values(listed).alias("held"))
+    assert {row.id: (row.dense, row["at"], row.held) for row in found.collect()} == {
+        1: ([1.0, 0.0, 0.0, 2.0, 0.0], [0, 1, 3], [2.0, 1.0, 2.0]), 2: ([0.0] * 5, [], []),
+        3: ([0.0] * 5, [], []), 4: ([0.0, 0.0, 5.0, 0.0, 0.0], [], []),
+    }
+    assert "map_from_arrays" not in found._jdf.queryExecution().optimizedPlan().toString()
