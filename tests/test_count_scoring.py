@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pseudolabel import session
 from pseudolabel.operators import count_learner as C
-from pseudolabel.plans.co_training import cross_removal_cotrain
+from pseudolabel.plans.co_training import _scored, cross_removal_cotrain
 from pseudolabel.plans.self_training import self_train
 
 ROWS = "dataset string, sample_id bigint, label double, feat_idx array<int>, feat_val array<double>"
@@ -57,6 +57,21 @@ def test_a_row_without_a_model_stays_and_is_not_trusted(spark):
     assert math.isclose(rows[51].confidence, 0.5) and rows[51].pred_label == 0.0
 
 
+def test_both_views_are_scored_in_one_pass_and_as_joins_score_them(spark, monkeypatch):
+    learner, given, pool = _learner(spark)
+    models = [learner.fit(given), learner.fit(given.where("sample_id % 4 > 0"))]
+    views = pool.select("dataset", "sample_id", *[F.col(f"feat_{part}").alias(f"v{i}_{part}") for i in (1, 2) for part in ("idx", "val")])
+
+    def found(scored):
+        return {r.sample_id: (r.label1, r.new1, r.label2, r.new2, *[c and round(c, 9) for c in (r.confidence1, r.confidence2)]) for r in scored.collect()}
+
+    once = _scored([learner, learner], models, views, ["dataset"], 0.5)
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    looked_up = found(once)
+    monkeypatch.setattr(C, "LOOKUP_ROWS", 0)
+    assert len(looked_up) == 5 and looked_up == found(_scored([learner, learner], models, views, ["dataset"], 0.5))
+
+
 class _Sure:
     """Trusts the rows whose only value exceeds a half, and calls them by a fixed label."""
 
