@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pseudolabel import session
 from pseudolabel.functions import vectors as V
 from pseudolabel.functions.joins import bounded
 
@@ -36,10 +37,11 @@ def sparse_categories(clean: DataFrame, num_features: DataFrame, m: int) -> Data
     """
     ent = V.explode_entries(clean, ["dataset"])
     rows = clean.groupBy("dataset").agg(F.count(F.lit(1)).alias("_rows"))
-    stats = ent.groupBy("dataset", "feat_index").agg(
+    # one row per feature, stored as every step below starts from it
+    stats = session.cut(ent.groupBy("dataset", "feat_index").agg(
         F.count(F.lit(1)).alias("_held"),
         F.approx_count_distinct("value", 0.01).alias("_approx"),
-    )
+    ))
     candidates = stats.filter(F.col("_approx") <= F.lit(_APPROX_MARGIN * m))
     distinct = (
         ent.join(bounded(candidates.select("dataset", "feat_index")), ["dataset", "feat_index"], "left_semi")
@@ -58,7 +60,7 @@ def sparse_categories(clean: DataFrame, num_features: DataFrame, m: int) -> Data
     never_held = all_features.join(stats, ["dataset", "feat_index"], "left_anti").select(
         "dataset", "feat_index", F.lit(0.0).alias("value")
     )
-    values = distinct.unionByName(zeros).unionByName(never_held)
+    values = session.cut(distinct.unionByName(zeros).unionByName(never_held))
     counts = values.groupBy("dataset", "feat_index").agg(F.count(F.lit(1)).alias("_n"))
     kept = values.join(counts.filter(F.col("_n") <= m), ["dataset", "feat_index"])
     return code_values(kept.select("dataset", "feat_index", "value"), ["dataset", "feat_index"])

@@ -40,7 +40,7 @@ def view_list_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_index(spark: SparkSession, data_dir: str, m: int = CATEGORY_LIMIT) -> DataFrame:
     """Category codes of the low-cardinality features of each dataset."""
     inp = Inputs(spark, data_dir)
-    return CAT.sparse_categories(inp.clean, inp.datasets.select("dataset", "num_features"), m)
+    return CAT.sparse_categories(inp.kept().clean, inp.datasets.select("dataset", "num_features"), m)
 
 
 def lineitem_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
