@@ -3,6 +3,23 @@
 import pytest
 
 from pseudolabel.plans import feature_jobs
+from pseudolabel.sources.samples import clean_samples, one_of_each
+from pseudolabel.sources.tables import read_table
+
+
+def test_only_rows_with_a_repeated_id_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, "a"), *[(i, "d") for i in range(10, 500)]], "id long, text string")
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    found = one_of_each(rows, "id")
+    assert sorted(found.collect(), key=str) == sorted(rows.dropDuplicates(["id"]).collect(), key=str)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_large_and_small_tables_of_samples_are_cleaned_alike(spark, odd_dir):
+    tables = [read_table(spark, odd_dir, name).repartition(2 * spark.sparkContext.defaultParallelism) for name in ("samples", "datasets")]
+    rows = [sorted(map(str, clean_samples(*tables, large=large).collect())) for large in (True, False)]
+    assert rows[0] == rows[1] != []
 
 
 @pytest.mark.parametrize("job", [feature_jobs.category_index])
