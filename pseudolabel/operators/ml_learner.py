@@ -56,14 +56,15 @@ class MlLearner:
         self.sizes = bounded(datasets.select("dataset", "num_features"))
         self.indexers = {}
         if max_categories:
-            rows = session.cut(self._featured(coding_rows))
+            rows = self._featured(coding_rows)
             indexer = VectorIndexer(inputCol="features", outputCol="coded", maxCategories=max_categories, handleInvalid="keep")
             for row in rows.select("dataset").distinct().collect():
                 self.indexers[row[0]] = indexer.fit(rows.where(F.col("dataset") == row[0]))
 
     def _featured(self, rows: DataFrame) -> DataFrame:
-        features = V.ml_vector(F.col("feat_idx"), F.col("feat_val"), F.col("num_features"))
-        return rows.drop("num_features").join(self.sizes, "dataset").withColumn("features", features)
+        """``rows`` with a ``features`` vector, stored."""
+        features = V.vector_parts(F.col("feat_idx"), F.col("feat_val"), F.col("num_features"))
+        return session.cut(rows.drop("num_features").join(self.sizes, "dataset").withColumn("features", features).drop("feat_idx", "feat_val"))
 
     def _of(self, rows: DataFrame, name: str) -> DataFrame:
         rows = rows.where(F.col("dataset") == name)
@@ -74,7 +75,7 @@ class MlLearner:
     def fit(self, labelled: DataFrame) -> dict:
         """One model per dataset, from ``(dataset, sample_id, label, feat_idx, feat_val)``."""
         index = bounded(self.dictionary.select("dataset", "label", F.col("label_index").cast("double").alias("label_index")))
-        rows = session.cut(self._featured(labelled.join(index, ["dataset", "label"])))
+        rows = self._featured(labelled.join(index, ["dataset", "label"]))
         classes = rows.groupBy("dataset").agg(F.countDistinct("label_index").alias("n")).where("n > 1").collect()
         columns = {"labelCol": "label_index", "featuresCol": "features"}
         params = {self.estimator.getParam(name): value for name, value in columns.items()}

@@ -27,9 +27,10 @@ SEED = 11
 
 
 def _with_features(rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """``rows`` with ``features``, a vector as soon as they are stored."""
     sizes = bounded(datasets.select("dataset", "num_features"))
     return rows.join(sizes, "dataset").withColumn(
-        "features", V.ml_vector(F.col("feat_idx"), F.col("feat_val"), F.col("num_features"))
+        "features", V.vector_parts(F.col("feat_idx"), F.col("feat_val"), F.col("num_features"))
     )
 
 

@@ -26,10 +26,11 @@ SEED = 11
 TREES = 30
 
 
-def vectors(inp: Inputs, rows: DataFrame, dataset: str) -> DataFrame:
-    """``sample_id``, ``label`` and the ``features`` vector of one dataset's rows."""
+def vectors(inp: Inputs, rows: DataFrame, dataset: str, scratch: Scratch) -> DataFrame:
+    """``sample_id``, ``label`` and the ``features`` vector of one dataset's rows, stored."""
     size = inp.datasets.where(F.col("dataset") == dataset).first()["num_features"]
-    return rows.where(F.col("dataset") == dataset).select("sample_id", "label", V.ml_vector(F.col("feat_idx"), F.col("feat_val"), size).alias("features"))
+    features = V.vector_parts(F.col("feat_idx"), F.col("feat_val"), size).alias("features")
+    return scratch.stored(rows.where(F.col("dataset") == dataset).select("sample_id", "label", features))
 
 
 def positions(inp: Inputs, view_id: int) -> list[int]:
@@ -57,13 +58,13 @@ def _self_trained(spark: SparkSession, data_dir: str, root: str, removal: str) -
         inp.clean = scratch.stored(inp.clean)
         parts = []
         for name in sorted(row["dataset"] for row in inp.eligible.collect()):
-            rows, mark = vectors(inp, inp.clean, name), sentinels[name]
+            rows, mark = vectors(inp, inp.clean, name, scratch), sentinels[name]
             stage = SelfTraining(forest(), maxIter=10, threshold=0.975, removal=removal)
             if mark is not None:
                 rows = rows.withColumn("label", F.coalesce("label", F.lit(mark)))
                 stage.set(stage.unlabelledValue, mark)
             model = saved(Pipeline(stages=[stage]).fit(rows), root, name)
-            parts.append(model.transform(vectors(inp, inp.holdout, name)).withColumn("dataset", F.lit(name)))
+            parts.append(model.transform(vectors(inp, inp.holdout, name, scratch)).withColumn("dataset", F.lit(name)))
         if not parts:
             return inp.holdout.limit(0).selectExpr("sample_id", "dataset", "label", "label AS pred_label", "label AS confidence")
         found = reduce(DataFrame.unionByName, parts).withColumnRenamed("prediction", "pred_label")
@@ -88,10 +89,11 @@ def _co_trained(inp: Inputs) -> CoTraining:
 def cotrain_rf_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Held-out census rows predicted by a saved forest, co-trained on two lists of features."""
     inp = Inputs(spark, data_dir)
-    model = Pipeline(stages=[_co_trained(inp)]).fit(vectors(inp, inp.clean, "census_pm"))
-    model = saved(model, root or session.fresh_folder(spark, "cotrain_rf_model"), "census_pm")
-    found = model.transform(vectors(inp, inp.holdout, "census_pm"))
-    return found.select("sample_id", "label", F.col("prediction").alias("pred_label"), "confidence")
+    with Scratch(spark) as scratch:
+        model = Pipeline(stages=[_co_trained(inp)]).fit(vectors(inp, inp.clean, "census_pm", scratch))
+        model = saved(model, root or session.fresh_folder(spark, "cotrain_rf_model"), "census_pm")
+        found = model.transform(vectors(inp, inp.holdout, "census_pm", scratch))
+        return scratch.stored(found.select("sample_id", "label", F.col("prediction").alias("pred_label"), "confidence"), keep=True)
 
 
 def cotrain_mixed_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def cotrain_mixed_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = [row["label"] for row in inp.dictionary.where("dataset = 'mail_zo'").orderBy("label_index").collect()]
     values = F.array(*map(F.lit, classes)).cast("array<double>")
     with Scratch(spark) as scratch:
-        rows = scratch.stored(vectors(inp, inp.clean, "mail_zo"))
+        rows = vectors(inp, inp.clean, "mail_zo", scratch)
         labelled = rows.where("label is not null").withColumn("label_index", (F.array_position(values, F.col("label")) - 1).cast("double"))
         found = co_training_rounds(
             (classifier("naivebayes"), classifier("decisiontree", seed=SEED)), (positions(inp, 201), positions(inp, 202)),
@@ -114,8 +116,8 @@ def compare_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of a forest on the given labels, a self-trained and a co-trained one on the same held-out census rows."""
     inp = Inputs(spark, data_dir)
     with Scratch(spark) as scratch:
-        rows = scratch.stored(vectors(inp, inp.clean, "census_pm"))
-        holdout = scratch.stored(vectors(inp, inp.holdout, "census_pm"))
+        rows = vectors(inp, inp.clean, "census_pm", scratch)
+        holdout = vectors(inp, inp.holdout, "census_pm", scratch)
         labelled = rows.where("label is not null")
 
         def graded(name: str, model: PseudoLabelModel) -> tuple:
@@ -138,7 +140,7 @@ def forest_self_train_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         inp.clean = scratch.stored(inp.clean)
         for name in sorted(row["dataset"] for row in inp.eligible.collect()):
-            model = SelfTraining(forest()).fit(vectors(inp, inp.clean, name))
+            model = SelfTraining(forest()).fit(vectors(inp, inp.clean, name, scratch))
             found += [(name, *row) for row in model.history]
     return spark.createDataFrame(found, "dataset string, round int, added bigint, labelled bigint, pool bigint")
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pseudolabel.session import shared_root
+from pseudolabel.session import shared_root, stored_schema
 
 
 class Scratch:
@@ -38,7 +38,7 @@ class Scratch:
         df.write.parquet(path)
         if not keep:
             self.dropped.append(path)
-        out = self.spark.read.schema(df.schema).parquet(path)
+        out = self.spark.read.schema(stored_schema(df.schema)).parquet(path)
         out.scratch_path = path
         return out
 

@@ -1,7 +1,11 @@
 """Steps that many jobs share: copies of samples, inputs read more than once, stored vectors."""
 
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
+from pseudolabel import session
+from pseudolabel.functions import vectors as V
 from pseudolabel.plans import feature_jobs
 from pseudolabel.sources.samples import clean_samples, one_of_each
 from pseudolabel.sources.tables import read_table
@@ -25,3 +29,11 @@ def test_large_and_small_tables_of_samples_are_cleaned_alike(spark, odd_dir):
 @pytest.mark.parametrize("job", [feature_jobs.category_index])
 def test_samples_are_cleaned_once(spark, small_dir, job):
     assert not [file for file in job(spark, small_dir).inputFiles() if "samples.parquet" in file]
+
+
+def test_stored_vectors_hold_only_the_entries_of_a_row(spark):
+    rows = spark.createDataFrame([(1, [0, 3, 6], [1.0, 2.0, 3.0]), (2, [], []), (3, None, None), (4, [2], [5.0])], "id int, feat_idx array<int>, feat_val array<double>")
+    stored = session.cut(rows.select("id", V.vector_parts(F.col("feat_idx"), F.col("feat_val"), 5).alias("features")))
+    assert {row.id: row.features for row in stored.collect()} == {
+        1: SparseVector(5, {0: 1.0, 3: 2.0}), 2: SparseVector(5, {}), 3: SparseVector(5, {}), 4: SparseVector(5, {2: 5.0}),
+    }
