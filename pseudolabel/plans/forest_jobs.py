@@ -88,6 +88,7 @@ def forest_predictions(inp: Inputs, forests: dict, rows: DataFrame) -> DataFrame
 def rf_pool_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-label and top class probability of every pool row under a 30-tree forest."""
     inp = Inputs(spark, data_dir)
+    inp.clean = session.cut(inp.clean)  # read for the classes, for training and for scoring
     forests = fit_forests(inp, inp.only_eligible(inp.labelled))
     return forest_predictions(inp, forests, inp.only_eligible(inp.pool)).select(
         "sample_id", "dataset", "pred_label", "confidence"
@@ -97,6 +98,7 @@ def rf_pool_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def supervised_baseline_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-tree forest on the labelled rows only, graded on the held-out rows."""
     inp = Inputs(spark, data_dir)
+    inp.clean = session.cut(inp.clean)  # read for the classes, for training and for scoring
     labelled = inp.only_eligible(inp.labelled)
     forests = fit_forests(inp, labelled)
     holdout = inp.only_eligible(inp.holdout)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pseudolabel import session
 from pseudolabel.functions import vectors as V
-from pseudolabel.plans import feature_jobs
+from pseudolabel.plans import feature_jobs, forest_jobs
 from pseudolabel.sources.samples import clean_samples, one_of_each
 from pseudolabel.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def test_large_and_small_tables_of_samples_are_cleaned_alike(spark, odd_dir):
     assert rows[0] == rows[1] != []
 
 
-@pytest.mark.parametrize("job", [feature_jobs.category_index])
+@pytest.mark.parametrize("job", [feature_jobs.category_index, forest_jobs.supervised_baseline_rf])
 def test_samples_are_cleaned_once(spark, small_dir, job):
     assert not [file for file in job(spark, small_dir).inputFiles() if "samples.parquet" in file]
 
