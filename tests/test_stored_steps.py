@@ -1,5 +1,7 @@
 """Steps that many jobs share: copies of samples, inputs read more than once, stored vectors."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from pseudolabel import session
 from pseudolabel.functions import vectors as V
 from pseudolabel.plans import feature_jobs, forest_jobs
+from pseudolabel.plans.co_training import together
 from pseudolabel.sources.samples import clean_samples, one_of_each
 from pseudolabel.sources.tables import read_table
 
@@ -37,3 +40,8 @@ def test_stored_vectors_hold_only_the_entries_of_a_row(spark):
     assert {row.id: row.features for row in stored.collect()} == {
         1: SparseVector(5, {0: 1.0, 3: 2.0}), 2: SparseVector(5, {}), 3: SparseVector(5, {}), 4: SparseVector(5, {2: 5.0}),
     }
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    meeting = Barrier(3, timeout=30)  # no step gets past it alone
+    assert together(spark, *[lambda i=i: (meeting.wait(), i)[1] for i in range(3)]) == [0, 1, 2]
