@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pseudolabel import session
 from pseudolabel.functions import vectors as V
-from pseudolabel.plans import feature_jobs, forest_jobs
+from pseudolabel.operators.count_learner import CountLearner
+from pseudolabel.plans import evaluation_jobs, feature_jobs, forest_jobs
 from pseudolabel.plans.co_training import together
 from pseudolabel.sources.samples import clean_samples, one_of_each
 from pseudolabel.sources.tables import read_table
@@ -45,3 +46,11 @@ def test_stored_vectors_hold_only_the_entries_of_a_row(spark):
 def test_independent_steps_run_at_the_same_time(spark):
     meeting = Barrier(3, timeout=30)  # no step gets past it alone
     assert together(spark, *[lambda i=i: (meeting.wait(), i)[1] for i in range(3)]) == [0, 1, 2]
+
+
+def test_the_extended_model_grows_from_the_first_one(spark, small_dir, monkeypatch):
+    fitted, fit = [], CountLearner.fit
+    monkeypatch.setattr(CountLearner, "fit", lambda learner, rows: fitted.append(learner) or fit(learner, rows))
+    found = evaluation_jobs.gain_over_baseline(spark, small_dir).collect()
+    assert len(fitted) == 2  # one starts the self-training, one is graded
+    assert found and all(row.extended_rows >= row.baseline_rows for row in found)
