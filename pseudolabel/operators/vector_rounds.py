@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import PredictionModel
 from pyspark.ml.base import Estimator
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +80,9 @@ def self_training_rounds(
         new = scored.where(trusted).drop("_sure").withColumn("round_added", F.lit(number))
         pool = scored.where(~trusted).drop("_sure", "label_index")
         if removal == "features":
-            pool = scratch.stored(pool.dropDuplicates(["features"]))
+            # equal vectors may be stored in different ways
+            alike = array_to_vector(vector_to_array("features"))
+            pool = scratch.stored(pool.withColumn("features", alike).dropDuplicates(["features"]))
         added = new.count()
         labelled = labelled.unionByName(new)
         sizes = [sizes[0] + added, pool.count()]
